@@ -47,19 +47,42 @@ def _mode_means(plans: Column, field: str, modes) -> list[Column]:
     return out
 
 
+def mode_means(plan_lists: DataFrame, modes=MODES) -> DataFrame:
+    """sid plus ``{measure}_mean_mode_{m}``: mean of each measure over the
+    session's plans of mode m (nulls ignored; null when the mode is absent).
+    Computed once in its own projection so the pair columns built on top of
+    it reuse the means instead of re-deriving them per pair."""
+    cols = []
+    for short, field in MEASURES:
+        for m, c in zip(modes, _mode_means(F.col("plan_list"), field, modes)):
+            cols.append(c.alias(f"{short}_mean_mode_{m}"))
+    return plan_lists.select("sid", *cols)
+
+
+def mode_pair_columns(op: str, modes=MODES) -> list[Column]:
+    """Wide pair columns over ``mode_means``: ``{measure}_mode_{x}_over_{y}``
+    for ratios and ``{measure}_mode_{x}_minus_{y}`` for differences."""
+    word = "over" if op == "ratio" else "minus"
+    cols = []
+    for short, _ in MEASURES:
+        for x, y in combinations(modes, 2):
+            a, b = F.col(f"{short}_mean_mode_{x}"), F.col(f"{short}_mean_mode_{y}")
+            val = F.try_divide(a, b) if op == "ratio" else a - b
+            cols.append(val.alias(f"{short}_mode_{x}_{word}_{y}"))
+    return cols
+
+
 def _mode_pairs(plan_lists: DataFrame, op: str, modes=MODES) -> DataFrame:
-    means = {short: _mode_means(F.col("plan_list"), field, modes) for short, field in MEASURES}
-    idx = {m: i for i, m in enumerate(modes)}
+    means = mode_means(plan_lists.where(F.size("plan_list") > 0), modes)
     pairs = []
     for x, y in combinations(modes, 2):
         fields = [F.lit(x).alias("mode_x"), F.lit(y).alias("mode_y")]
         for short, _ in MEASURES:
-            a, b = means[short][idx[x]], means[short][idx[y]]
+            a, b = F.col(f"{short}_mean_mode_{x}"), F.col(f"{short}_mean_mode_{y}")
             val = F.try_divide(a, b) if op == "ratio" else a - b
             fields.append(val.alias(f"{short}_{op}"))
         pairs.append(F.struct(*fields))
-    return (plan_lists.where(F.size("plan_list") > 0)
-            .select("sid", F.inline(F.array(*pairs))))
+    return means.select("sid", F.inline_outer(F.array(*pairs)))
 
 
 def mode_pair_ratios(plan_lists: DataFrame, modes=MODES) -> DataFrame:
@@ -85,7 +108,7 @@ def rank_pair_features(plan_lists: DataFrame, ranks=RANKS) -> DataFrame:
             fields += [F.try_divide(a, b).alias(f"{short}_ratio"), (a - b).alias(f"{short}_diff")]
         pairs.append(F.struct(*fields))
     return (plan_lists.where(F.size("plan_list") > 0)
-            .select("sid", F.inline(F.array(*pairs))))
+            .select("sid", F.inline_outer(F.array(*pairs))))
 
 
 def mode_distance_spread(sessions: DataFrame, ctx: DataFrame, modes=MODES) -> DataFrame:

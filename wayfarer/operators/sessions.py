@@ -70,7 +70,10 @@ def session_plans(logs: TripLogs) -> DataFrame:
 
 
 def _explode(df: DataFrame, keep: list[str]) -> DataFrame:
-    return (df.select(*keep, F.posexplode(parse_plan_list(F.col("plans"))).alias("planid", "p"))
+    # The outer form with an explicit null filter: plain posexplode would make
+    # the optimizer add a size() filter that parses the JSON a second time.
+    return (df.select(*keep, F.posexplode_outer(parse_plan_list(F.col("plans"))).alias("planid", "p"))
+            .where(F.col("planid").isNotNull())
             .select(*keep[:1], F.col("planid").cast("int").alias("planid"),
                     F.col("p.distance").alias("distance"), F.col("p.price").alias("price"),
                     F.col("p.eta").alias("eta"), F.col("p.transport_mode").alias("transport_mode"),

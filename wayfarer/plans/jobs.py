@@ -8,6 +8,8 @@ the work itself lives in ``wayfarer.operators`` and ``wayfarer.ml``.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -297,3 +299,181 @@ def mode_pair_differences(spark, root):
 
 def rank_pair_features(spark, root):
     return V.rank_pair_features(_plan_lists(spark, root))
+
+
+# Fitted features ---------------------------------------------------------
+
+def _docs(spark, root) -> DataFrame:
+    from wayfarer.functions.plans import mode_text
+    return _session_plans(spark, root).select("sid", mode_text(F.col("plan_list")).alias("mode_text"))
+
+
+def mode_tfidf(spark, root):
+    from wayfarer.ml import text
+    return text.mode_tfidf(_docs(spark, root))
+
+
+def mode_svd(spark, root):
+    from wayfarer.ml import embeddings as E
+    return E.mode_svd(_docs(spark, root))
+
+
+def profile_svd(spark, root):
+    from wayfarer.ml import embeddings as E
+    logs = _logs(spark, root)
+    return E.profile_svd(S.distinct_queries(logs), logs.profiles)
+
+
+def coordinate_pca(spark, root):
+    from wayfarer.ml import embeddings as E
+    return E.coordinate_pca(_queries(spark, root))
+
+
+def coordinate_clusters(spark, root):
+    from wayfarer.ml import embeddings as E
+    return E.coordinate_clusters(_queries(spark, root))
+
+
+def label_encode(spark, root):
+    from wayfarer.functions.temporal import daypart as daypart_of
+    from wayfarer.ml import embeddings as E
+    q = _queries(spark, root).select("sid", "o", "d", daypart_of(F.col("req_time")).alias("daypart"))
+    return E.label_encode(q, ["o", "d", "daypart"]).select("sid", "o_code", "d_code", "daypart_code")
+
+
+# Validation splits -------------------------------------------------------
+
+def _training_sessions(spark, root) -> DataFrame:
+    return S.build_sessions(_logs(spark, root)).where(~F.col("is_test")).select("sid", "click_mode", "req_time")
+
+
+def stratified_folds(spark, root):
+    from wayfarer.ml.validation import stratified_folds as folds
+    return folds(_training_sessions(spark, root), "click_mode", "sid", 5, 2019)
+
+
+def tail_holdout(spark, root, n: int = 63388):
+    from wayfarer.ml.validation import tail_holdout as holdout
+    rows = _training_sessions(spark, root)
+    return holdout(rows, n).select("sid", "click_mode", "is_validation")
+
+
+# Feature tables ----------------------------------------------------------
+
+def feature_table_base(spark, root):
+    from wayfarer.plans.feature_sets import feature_table
+    return feature_table(_logs(spark, root), "base")
+
+
+def feature_table_f1(spark, root):
+    from wayfarer.plans.feature_sets import feature_table
+    return feature_table(_logs(spark, root), "f1")
+
+
+def feature_table_f2(spark, root):
+    from wayfarer.plans.feature_sets import feature_table
+    return feature_table(_logs(spark, root), "f2")
+
+
+def feature_table_f2a(spark, root):
+    from wayfarer.plans.feature_sets import feature_table
+    return feature_table(_logs(spark, root), "f2a")
+
+
+def feature_table_extended(spark, root):
+    from wayfarer.plans.feature_sets import feature_table_extended as extended
+    weather = side_docs.flatten_weather(read_table(spark, root, "weather_days"))
+    return extended(_logs(spark, root), weather, CITY)
+
+
+def materialize_feature_table(spark, root, name: str = "plan_stats"):
+    """Store the plan statistics table once under the shared folder and
+    reuse the completed copy on later runs."""
+    from wayfarer.plans.storage import output_path
+    from wayfarer.sources.sinks import materialize_features
+    return materialize_features(spark, output_path(spark, f"features/{name}", fresh=True),
+                                lambda: plan_stats(spark, root))
+
+
+# Models ------------------------------------------------------------------
+
+def _prepared(spark, root, level: str, run: str):
+    from wayfarer.plans.feature_sets import feature_table
+    from wayfarer.plans.recommend import prepare
+    from wayfarer.plans.storage import output_path
+    logs = _logs(spark, root)
+    out = output_path(spark, f"runs/{run}", fresh=True)
+    times = S.distinct_queries(logs).select("sid", "req_time")
+    return prepare(feature_table(logs, level), times, out), out
+
+
+def cv_recommend(spark, root):
+    from wayfarer.plans import recommend as R
+    from wayfarer.plans.storage import output_path
+    prepared, out = _prepared(spark, root, "f2", "cv")
+    res = R.cv_recommend(spark, prepared, out, output_path(spark, "metrics_history"))
+    return res["recommendations"]
+
+
+def out_of_fold_predict(spark, root):
+    from wayfarer.ml import models as ML
+    from wayfarer.ml.validation import stratified_folds as folds_of
+    prepared, out = _prepared(spark, root, "f2", "oof")
+    folds = ML.materialize(folds_of(prepared.train.select("sid", "label"), "label", "sid", 5, 2019),
+                           f"{out}/folds")
+    oof, _, _ = ML.out_of_fold_predict(prepared.train, folds, lambda i: ML.forest(seed=2019), 5)
+    return oof
+
+
+def bagged_recommend(spark, root):
+    from wayfarer.plans import recommend as R
+    prepared, out = _prepared(spark, root, "f2a", "bagged")
+    return R.bagged_recommend(spark, prepared, out)
+
+
+def holdout_recommend(spark, root):
+    from wayfarer.plans import recommend as R
+    prepared, out = _prepared(spark, root, "f2", "holdout")
+    return R.holdout_recommend(spark, prepared, out)["recommendations"]
+
+
+def early_stopping(spark, root, patience: int = 100, max_rounds: int = 300):
+    """Validation loss per boosting round on the time holdout, with the best
+    round under the given patience."""
+    from wayfarer.ml import models as ML
+    from wayfarer.ml.validation import tail_holdout as holdout
+    prepared, out = _prepared(spark, root, "f2", "early_stopping")
+    n = prepared.labels.count() // 5
+    split = ML.materialize(holdout(prepared.labels, min(63388, n)).select("sid", "is_validation"),
+                           f"{out}/split")
+    data = prepared.train.join(split, "sid")
+    rounds, curve, _ = ML.boosted_one_vs_rest(data.where(~F.col("is_validation")),
+                                              data.where(F.col("is_validation")),
+                                              max_rounds=max_rounds, patience=patience)
+    rows = [(i + 1, float(v), i + 1 == rounds) for i, v in enumerate(curve)]
+    return spark.createDataFrame(rows, "round int, validation_loss double, is_best boolean")
+
+
+def rank_importances(spark, root):
+    from wayfarer.ml import models as ML
+    prepared, _ = _prepared(spark, root, "f2", "importances")
+    return ML.rank_importances(ML.forest(seed=2019).fit(prepared.train), prepared.features)
+
+
+def append_metrics(spark, root):
+    """Run the cross-validated recommender and return the run history with
+    its new row."""
+    from wayfarer.plans import recommend as R
+    from wayfarer.plans.storage import output_path
+    prepared, out = _prepared(spark, root, "f2", "cv")
+    return R.cv_recommend(spark, prepared, out, output_path(spark, "metrics_history"))["history"]
+
+
+# Reference SQL -------------------------------------------------------------
+
+def oracle_queries() -> dict[str, str]:
+    """Reference SQL (DuckDB dialect) stating what a job returns: one file
+    per job beside this module, named after it, run over the same tables
+    registered as views under their names."""
+    here = Path(__file__).parent
+    return {p.stem: p.read_text() for p in sorted(here.glob("*.sql"))}
