@@ -26,6 +26,7 @@ from wayfarer.operators import pivots as V
 from wayfarer.operators import session_features as SF
 from wayfarer.operators import sessions as S
 from wayfarer.operators import spatial
+from wayfarer.plans.storage import shared_dir
 from wayfarer.sources.tables import TripLogs
 
 KEYS = ["sid", "pid", "click_mode"]
@@ -87,11 +88,21 @@ def _attach_points(base: DataFrame, sessions: DataFrame) -> DataFrame:
     return base.join(od, ["o", "d"], "left").join(o, "o", "left").join(d, "d", "left")
 
 
-def feature_table(logs: TripLogs, level: str = "f2", extra: tuple[DataFrame, ...] = ()) -> DataFrame:
+def checkpointed_sessions(logs: TripLogs) -> DataFrame:
+    """The session table with parsed plans, written once to the shared
+    checkpoint folder.  Every fit and aggregate of a feature table reads it
+    back instead of re-running the dedups, joins and JSON parsing, and the
+    lineage of the wide plan stops here."""
+    shared_dir(logs.spark)
+    return S.session_plans(logs).checkpoint()
+
+
+def feature_table(logs: TripLogs, level: str = "f2", extra: tuple[DataFrame, ...] = (),
+                  sessions: DataFrame | None = None) -> DataFrame:
     """Feature table of ``level`` in base, f1, f2, f2a.  One row per session
     with sid, pid and click_mode (-1 for test sessions) plus features.
     ``extra`` tables keyed by sid are left-joined as they are."""
-    sessions = S.session_plans(logs)
+    sessions = sessions if sessions is not None else checkpointed_sessions(logs)
     row_cols = _row_features(level, sessions)
     if level == "f2a":
         pool = sessions.select(F.explode(F.array("o", "d")).alias("p")).select(
@@ -126,8 +137,8 @@ def feature_table_extended(logs: TripLogs, weather: DataFrame | None = None, cit
                            groups: tuple[str, ...] = ("od", "weather", "period", "habit", "ratios")) -> DataFrame:
     """Feature set f2 with optional groups of route statistics, weather,
     period statistics, route habit and plan-to-route ratios."""
-    out = feature_table(logs, "f2")
-    sessions = S.session_plans(logs)
+    sessions = checkpointed_sessions(logs)
+    out = feature_table(logs, "f2", sessions=sessions)
     ctx = S.plan_context(sessions)
     tables = []
     if "od" in groups:
