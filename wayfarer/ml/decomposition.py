@@ -78,15 +78,25 @@ def dense_gram(df: DataFrame, cols: list[str]) -> np.ndarray:
     return gram
 
 
-def dense_projection(cols: list[str], comps: np.ndarray, prefix: str) -> list[Column]:
+def dense_projection(df: DataFrame, keys: list[str], cols: list[str], comps: np.ndarray,
+                     prefix: str) -> DataFrame:
+    """keys plus ``{prefix}i`` = sum over j of cols[j] x comps[j, i], for
+    every component i, summed in column order.
+
+    The values are gathered into one array column first and every component
+    is a fold of that array against its constant loadings, so the generated
+    code stays the same size whatever the width; a chain of products per
+    component would inline width x components terms into one method.  A
+    zero loading contributes nothing, even against a null value.
+    """
+    vec = df.select(*keys, F.array(*[F.col(c).cast("double") for c in cols]).alias("_values"))
     out = []
     for i in range(comps.shape[1]):
-        expr = F.lit(0.0)
-        for j, c in enumerate(cols):
-            if comps[j, i] != 0.0:
-                expr = expr + F.col(c) * F.lit(float(comps[j, i]))
-        out.append(expr.alias(f"{prefix}{i}"))
-    return out
+        loading = F.array(*[F.lit(float(w)) for w in comps[:, i]])
+        terms = F.zip_with("_values", loading,
+                           lambda x, w: F.when(w == 0.0, F.lit(0.0)).otherwise(x * w))
+        out.append(F.aggregate(terms, F.lit(0.0), lambda a, t: a + t).alias(f"{prefix}{i}"))
+    return vec.select(*keys, *out)
 
 
 def principal_axes_2d(df: DataFrame, x: str, y: str) -> tuple[tuple[float, float], np.ndarray]:

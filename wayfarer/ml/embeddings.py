@@ -51,8 +51,8 @@ def profile_svd(sessions: DataFrame, profiles: DataFrame, k: int = 20) -> DataFr
     zeros; a known user without a profile gets nulls.  Anonymous sessions are
     kept out of the join on pid, where they would form one hot key."""
     comps = fit_profile_svd(profiles, k)
-    proj = profiles.dropDuplicates(["pid"]).select(
-        "pid", *D.dense_projection(PROFILE_COLUMNS, comps, "svd_fea_"))
+    proj = D.dense_projection(profiles.dropDuplicates(["pid"]), ["pid"], PROFILE_COLUMNS, comps,
+                              "svd_fea_")
     names = [f"svd_fea_{i}" for i in range(k)]
     known = sessions.where(F.col("pid").isNotNull()).select("sid", "pid").join(proj, "pid", "left")
     anonymous = sessions.where(F.col("pid").isNull()).select("sid", *[F.lit(0.0).alias(n) for n in names])

@@ -34,29 +34,49 @@ KEYS = ["sid", "pid", "click_mode"]
 LABEL_DERIVED = ["o_nunique_click", "d_nunique_click", "od_nunique_click"]
 
 
-def _row_features(level: str, sessions: DataFrame) -> tuple[list[Column], list]:
-    """In-row feature columns for a level, plus the fitted pieces needed."""
+def _named(cols: dict[str, Column]) -> dict[str, Column]:
+    return {n: F.col(n) for n in cols}
+
+
+def _row_features(level: str) -> tuple[dict[str, Column], dict[str, Column], list[str]]:
+    """In-row feature columns for a level, in two steps.
+
+    Spark does not share a repeated expression that holds a lambda (every
+    plan-list statistic does), so a ratio written over the statistic's
+    expression would evaluate the whole list fold again, and the generated
+    code of the projection outgrows the JVM's method size limit.  The first
+    step therefore computes coordinates and plan-list results once as
+    columns; the second derives ratios, distances and shapes from those
+    columns.  Returns (first step, second step, output order).
+    """
     coords = SF.coordinate_columns()
     stats = SF.plan_stat_columns()
-    modes = SF.extreme_mode_columns()
     time = SF.time_part_columns()
-    cols = {**coords, **P.mode_flags(F.col("plan_list")), **stats, **modes,
-            "weekday": time["weekday"], "hour": time["hour"],
-            **SF.ratio_columns(stats, coords), **SF.fly_columns(stats, coords)}
+    first = {**coords, **P.mode_flags(F.col("plan_list")), **stats, **SF.extreme_mode_columns(),
+             "weekday": time["weekday"], "hour": time["hour"]}
+    c, s = _named(coords), _named(stats)
+    second = {**SF.ratio_columns(s, c), **SF.fly_columns(s, c)}
+    order = [*first, *second]
     if level in ("f1", "f2", "f2a"):
-        cols["day"] = time["day"]
-        cols.update(SF.shape_columns(coords))
+        first["day"] = time["day"]
+        shape = SF.shape_columns(c)
+        second.update(shape)
+        order += ["day", *shape]
     if level in ("f2", "f2a"):
-        first = F.get(F.col("plan_list"), 0)
+        head = F.get(F.col("plan_list"), 0)
         for f in ("distance", "price", "eta", "transport_mode"):
-            cols[f"first_plan_{f}"] = first[f]
-        cols["n_plans"] = F.size("plan_list")
+            first[f"first_plan_{f}"] = head[f]
+        first["n_plans"] = F.size("plan_list")
         mode_seq = F.transform(F.col("plan_list"), lambda p: p["transport_mode"])
         for r in range(7):
-            cols[f"plan_code_{r}"] = F.get(mode_seq, r)
+            first[f"plan_code_{r}"] = F.get(mode_seq, r)
+        order += [f"first_plan_{f}" for f in ("distance", "price", "eta", "transport_mode")]
+        order += ["n_plans", *[f"plan_code_{r}" for r in range(7)]]
     if level == "f2a":
-        cols.update(SF.geometry_columns(coords))
-    return [c.alias(n) for n, c in cols.items()]
+        geometry = SF.geometry_columns(c)
+        second.update(geometry)
+        order += list(geometry)
+    return first, second, order
 
 
 def user_table(sessions: DataFrame, profiles: DataFrame, k: int = 20) -> DataFrame:
@@ -64,8 +84,8 @@ def user_table(sessions: DataFrame, profiles: DataFrame, k: int = 20) -> DataFra
     counts = A.user_session_count(sessions).where(F.col("pid").isNotNull())
     diversity = A.user_diversity(sessions)
     comps = E.fit_profile_svd(profiles, k)
-    proj = profiles.dropDuplicates(["pid"]).select(
-        "pid", *D.dense_projection(E.PROFILE_COLUMNS, comps, "svd_fea_"))
+    proj = D.dense_projection(profiles.dropDuplicates(["pid"]), ["pid"], E.PROFILE_COLUMNS, comps,
+                              "svd_fea_")
     return counts.join(diversity, "pid", "left").join(proj, "pid", "left")
 
 
@@ -103,17 +123,21 @@ def feature_table(logs: TripLogs, level: str = "f2", extra: tuple[DataFrame, ...
     with sid, pid and click_mode (-1 for test sessions) plus features.
     ``extra`` tables keyed by sid are left-joined as they are."""
     sessions = sessions if sessions is not None else checkpointed_sessions(logs)
-    row_cols = _row_features(level, sessions)
+    first, second, order = _row_features(level)
     if level == "f2a":
         pool = sessions.select(F.explode(F.array("o", "d")).alias("p")).select(
             geo.longitude(F.col("p")).alias("x"), geo.latitude(F.col("p")).alias("y")).where(
             F.col("x").isNotNull() & F.col("y").isNotNull())
         (mx, my), axes = D.principal_axes_2d(pool, "x", "y")
         for end in ("o", "d"):
-            x, y = geo.longitude(F.col(end)) - mx, geo.latitude(F.col(end)) - my
+            x, y = F.col(f"{end}1") - mx, F.col(f"{end}2") - my
             for i in range(2):
-                row_cols.append((x * float(axes[0, i]) + y * float(axes[1, i])).alias(f"{end}_coord_pca{i}"))
-    base = sessions.select(*KEYS, "o", "d", *row_cols, P.mode_text(F.col("plan_list")).alias("mode_text"))
+                second[f"{end}_coord_pca{i}"] = x * float(axes[0, i]) + y * float(axes[1, i])
+                order.append(f"{end}_coord_pca{i}")
+    step = sessions.select(*KEYS, "o", "d", *[c.alias(n) for n, c in first.items()],
+                           P.mode_text(F.col("plan_list")).alias("mode_text"))
+    base = step.select(*KEYS, "o", "d", *[F.col(n) if n in first else second[n].alias(n) for n in order],
+                       "mode_text")
     base = E.add_mode_svd(base).drop("mode_text")
     if level == "f2a":
         means = V.mode_means(sessions.select("sid", "plan_list"))
