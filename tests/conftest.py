@@ -31,3 +31,8 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def sf0001() -> str:
+    return os.path.join(data_root(), "sf0.001")
