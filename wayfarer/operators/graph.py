@@ -7,6 +7,11 @@ touches a tenth of all trips.  Each oriented edge (a, b) then finds its
 triangles as the intersection of the out-neighbour sets of a and b; every
 triangle is found exactly once, at its lowest edge, and credited to its
 three corners.  No wedge list and no pair of neighbours is ever emitted.
+
+The edge table and its oriented form are each read several times (degrees,
+orientation, both neighbour sets, triangle credits); they are written once
+to the shared checkpoint folder, so the session dedup behind them runs once
+and the plan of every later step starts from a stored table.
 """
 
 from __future__ import annotations
@@ -14,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.plans.storage import shared_dir
+
 
 def trip_edges(sessions: DataFrame) -> DataFrame:
     """Distinct undirected edges (u < v) of the trip graph, self-loops left out."""
@@ -28,7 +35,8 @@ def trip_vertices(sessions: DataFrame) -> DataFrame:
 
 def clustering_coefficient(sessions: DataFrame) -> DataFrame:
     """Per point: 2 x triangles / (degree x (degree - 1)); 0 below degree 2."""
-    edges = trip_edges(sessions)
+    shared_dir(sessions.sparkSession)
+    edges = trip_edges(sessions).checkpoint()
     ends = edges.select(F.col("u").alias("x")).unionAll(edges.select(F.col("v").alias("x")))
     degree = ends.groupBy("x").agg(F.count("*").alias("deg"))
     du = degree.select(F.col("x").alias("u"), F.col("deg").alias("du"))
@@ -36,7 +44,7 @@ def clustering_coefficient(sessions: DataFrame) -> DataFrame:
     ranked = edges.join(du, "u").join(dv, "v")
     u_first = (F.col("du") < F.col("dv")) | ((F.col("du") == F.col("dv")) & (F.col("u") < F.col("v")))
     oriented = ranked.select(F.when(u_first, F.col("u")).otherwise(F.col("v")).alias("a"),
-                             F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("b"))
+                             F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("b")).checkpoint()
     out_sets = oriented.groupBy("a").agg(F.collect_set("b").alias("nbrs"))
     na = out_sets.select(F.col("a"), F.col("nbrs").alias("na"))
     nb = out_sets.select(F.col("a").alias("b"), F.col("nbrs").alias("nb"))
