@@ -325,3 +325,22 @@ def plan_count_summary(plan_lists: DataFrame) -> DataFrame:
         F.min("n").alias("min"), F.percentile("n", 0.25).alias("p25"),
         F.percentile("n", 0.5).alias("p50"), F.percentile("n", 0.75).alias("p75"),
         F.max("n").alias("max"))
+
+
+def first_mode_click_rate(sessions: DataFrame) -> DataFrame:
+    """Per mode shown first: labelled sessions with at least one plan, how
+    many of them clicked that first mode, the share, and the mean distance,
+    price and ETA of the first plan.  At most one group per mode, so partial
+    aggregation leaves a handful of rows per task before the shuffle."""
+    head = F.get(F.col("plan_list"), 0)
+    rows = sessions.where((F.col("click_mode") != TEST_LABEL) & (F.size("plan_list") > 0)).select(
+        head["transport_mode"].alias("first_mode"), "click_mode", head["distance"].alias("distance"),
+        head["price"].alias("price"), head["eta"].alias("eta"))
+    hit = F.when(F.col("click_mode") == F.col("first_mode"), 1).otherwise(0)
+    return (rows.groupBy("first_mode")
+            .agg(F.count("*").alias("sessions"), F.sum(hit).cast("bigint").alias("first_clicked"),
+                 F.avg("distance").alias("mean_distance"), F.avg("price").alias("mean_price"),
+                 F.avg("eta").alias("mean_eta"))
+            .select("first_mode", "sessions", "first_clicked",
+                    (F.col("first_clicked") / F.col("sessions")).alias("click_rate"),
+                    "mean_distance", "mean_price", "mean_eta"))

@@ -266,6 +266,10 @@ def plan_to_od_ratios(spark, root):
     return A.plan_to_od_ratios(*_context(spark, root))
 
 
+def first_mode_click_rate(spark, root):
+    return A.first_mode_click_rate(_session_plans(spark, root))
+
+
 def click_distribution(spark, root):
     return A.click_distribution(_logs(spark, root).choices)
 
