@@ -17,9 +17,13 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; one is made only when none is set."""
+    """The session's checkpoint folder.  A local session without one gets a
+    fresh temporary folder; on a cluster a machine-local folder would not
+    survive a lost executor, so the folder must be set."""
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="wayfarer-")
         spark.conf.set(CHECKPOINT_KEY, path)
     jsc = spark.sparkContext._jsc.sc()
