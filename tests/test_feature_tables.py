@@ -12,9 +12,14 @@ SQL = jobs.oracle_queries()
 KEYS = {"sid", "pid", "click_mode"}
 
 
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def root(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def f2(spark, sf001) -> pd.DataFrame:
-    return jobs.feature_table_f2(spark, sf001).toPandas()
+def f2(spark, root) -> pd.DataFrame:
+    return jobs.feature_table_f2(spark, root).toPandas()
 
 
 def _same(got: pd.Series, expected: pd.Series) -> np.ndarray:
@@ -32,38 +37,38 @@ def _assert_columns_agree(table: pd.DataFrame, expected: pd.DataFrame, keys: lis
     return len(shared)
 
 
-def test_one_row_per_session(f2, sf001):
-    sessions = duck(sf001, SQL["build_sessions"])
+def test_one_row_per_session(f2, root):
+    sessions = duck(root, SQL["build_sessions"])
     assert f2["sid"].is_unique
     assert sorted(f2["sid"]) == sorted(sessions["sid"])
     assert f2.shape[1] >= 150
 
 
-def test_session_columns_match_their_jobs(f2, sf001):
+def test_session_columns_match_their_jobs(f2, root):
     checked = 0
     for name, sql in SQL.items():
-        expected = duck(sf001, sql)
+        expected = duck(root, sql)
         if "sid" in expected.columns and expected["sid"].is_unique:
             if (set(expected.columns) & set(f2.columns)) - KEYS:
                 checked += _assert_columns_agree(f2, expected, ["sid"])
     assert checked >= 90
 
 
-def test_first_plan_columns(f2, sf001):
-    first = duck(sf001, SQL["first_plan"]).rename(
+def test_first_plan_columns(f2, root):
+    first = duck(root, SQL["first_plan"]).rename(
         columns={f: f"first_plan_{f}" for f in ("distance", "price", "eta", "transport_mode")})
     assert _assert_columns_agree(f2, first, ["sid"]) == 4
 
 
-def test_user_and_time_slot_columns(f2, sf001):
+def test_user_and_time_slot_columns(f2, root):
     known = f2[f2["pid"].notna()]
-    assert _assert_columns_agree(known, duck(sf001, SQL["user_session_count"]).dropna(subset=["pid"]),
+    assert _assert_columns_agree(known, duck(root, SQL["user_session_count"]).dropna(subset=["pid"]),
                                  ["pid"]) == 1
     assert (f2.loc[f2["pid"].isna(), "sid_count"] == 0).all()
-    assert _assert_columns_agree(f2, duck(sf001, SQL["time_slot_diversity"]), ["hour", "weekday"]) == 3
+    assert _assert_columns_agree(f2, duck(root, SQL["time_slot_diversity"]), ["hour", "weekday"]) == 3
 
 
-def test_fitted_columns_match_their_jobs(f2, spark, sf001):
+def test_fitted_columns_match_their_jobs(f2, spark, root):
     for job in (jobs.mode_svd, jobs.profile_svd):
-        expected = job(spark, sf001).toPandas()
+        expected = job(spark, root).toPandas()
         assert _assert_columns_agree(f2, expected, ["sid"]) == expected.shape[1] - 1
