@@ -35,6 +35,8 @@ BUCKETS, ROWS, BANDS, MANTISSA = 128, 5, 25, 10
 SPREAD = 2000
 #: Rows and bytes of text that one comparison holds at a time, and the pivots added to each.
 BLOCK_ROWS, BLOCK_BYTES, PIVOTS = 64, 16 << 20, 8
+#: Rows on each side when two blocks of a large cluster meet.
+SIDE_ROWS = 128
 REST = np.uint64((1 << 46) - 1)
 EDGES = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(57)
 
@@ -88,12 +90,13 @@ def _sketches(width: int):
                 bands.append(band_keys(registers(s)) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_key"), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "node", "bands"])
+                 pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "set_key", "bands"])
     return run
 
 
-def _linked(width: int, percent: int):
-    """Links of one block that join what was still apart: at most one a row."""
+def _linked(width: int, percent: int, parts: bool):
+    """Links of one block that join what was still apart, at most one a row:
+    between the rows themselves or between the parts they belong to."""
     doubt = 4.5 * (percent / 100 * (1 - percent / 100) / BUCKETS) ** 0.5
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
@@ -102,6 +105,7 @@ def _linked(width: int, percent: int):
         regs, sizes = np.array([registers(s) for s in sets]), np.array([len(s) for s in sets])
         above = {r: r for r in rows["root"]}
         node, root, links = list(rows["node"]), list(rows["root"]), []
+        part = rows["root"].to_numpy()
 
         def top(x):
             while above[x] != x:
@@ -112,20 +116,20 @@ def _linked(width: int, percent: int):
             rest = slice(i + 1, None)
             near = estimated_jaccard((regs[rest] == regs[i]).sum(axis=1), sizes[rest], sizes[i])
             fits = 100 * np.minimum(sizes[rest], sizes[i]) >= percent * np.maximum(sizes[rest], sizes[i])
-            for j in np.flatnonzero(fits & (near >= percent / 100 - doubt)) + i + 1:
+            for j in np.flatnonzero(fits & (part[rest] != part[i]) & (near >= percent / 100 - doubt)) + i + 1:
                 a, b = top(root[i]), top(root[j])
                 if a != b:
                     common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
                     if 100 * common >= percent * (sizes[i] + sizes[j] - common):
                         above[a] = b
-                        links.append((node[i], node[j]))
+                        links.append((root[i], root[j]) if parts else (node[i], node[j]))
         return pd.DataFrame(links, columns=["a", "b"])
     return run
 
 
-def _compare(blocks: DataFrame, width: int, percent: int) -> DataFrame:
+def _compare(blocks: DataFrame, width: int, percent: int, parts: bool = False) -> DataFrame:
     rows = blocks.select("cluster", "block", "node", "root", "text")
-    return rows.groupBy("cluster", "block").applyInPandas(_linked(width, percent), "a binary, b binary")
+    return rows.groupBy("cluster", "block").applyInPandas(_linked(width, percent, parts), "a long, b long")
 
 
 def _first_blocks(members: DataFrame) -> DataFrame:
@@ -142,7 +146,7 @@ def _further_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
     which is linked already, doesn't meet itself."""
     parts = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     sizes = parts.groupBy("cluster", "root").agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("bytes"))
-    cut = lambda n, size: F.ceil(F.greatest(n / (BLOCK_ROWS // 2), size / (BLOCK_BYTES // 2))).cast("int")
+    cut = lambda n, size: F.ceil(F.greatest(n / SIDE_ROWS, size / (BLOCK_BYTES // 2))).cast("int")
     plan = (sizes.groupBy("cluster").agg(F.max_by("root", "n").alias("main"), F.max("n").alias("main_n"), F.max_by("bytes", "n").alias("main_bytes"),
                                          F.sum("n").alias("n"), F.sum("bytes").alias("bytes"), F.count("*").alias("parts"))
             .where("parts > 1")
@@ -170,8 +174,8 @@ def _members(text: DataFrame, clusters: DataFrame) -> DataFrame:
 def _named(sketched: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
     grouped = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return (sketched.join(grouped.join(names, "root").select("node", "component_id"), "node", "left")
+    component = F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    return (sketched.join(grouped.join(names, "root").select("set_key", "component_id"), "set_key", "left")
             .select("doc_id", "n_shingles", component.alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
@@ -189,17 +193,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     text = docs.select("doc_id", F.col("text").cast("binary").alias("text")).withColumn("text_key", F.xxhash64("text"))
     sketched = stored(text.mapInArrow(
-        _sketches(width), "doc_id long, text_key long, n_shingles long, node binary, bands array<long>"), "sketches")
-    classes = sketched.where("node is not null").groupBy("node").agg(
+        _sketches(width), "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"), "sketches")
+    classes = stored(sketched.where("set_key is not null").groupBy("set_key").agg(
         F.min(F.struct("doc_id", "text_key")).alias("carrier"), F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    bands = stored(classes.select("node", F.explode("bands").alias("band")), "bands")
+        .withColumn("node", F.monotonically_increasing_id()), "classes")
+    bands = classes.select("node", F.explode("bands").alias("band"))
     centres = bands.groupBy("band").agg(F.min("node").alias("b"), F.count("*").alias("n")).where("n > 1")
     clusters = connected_components(bands.join(centres, "band").select(F.col("node").alias("a"), "b"))
     members = _members(text, clusters.join(classes.select("node", "carrier"), "node"))
-    links = stored(_compare(_first_blocks(members), width, percent), "links")
-    further = _further_blocks(members.where("blocks > 1"), connected_components(links))
-    links = stored(links.union(_compare(further, width, percent)), "links")
-    return _named(sketched, classes.select("node", "doc_id"), connected_components(links))
+    roots = stored(connected_components(_compare(_first_blocks(members), width, percent)), "roots")
+    more = connected_components(_compare(_further_blocks(members.where("blocks > 1"), roots), width, percent, parts=True))
+    joined = roots.join(more.toDF("part", "top"), F.col("root") == F.col("part"), "left").select("node", F.coalesce("top", "root").alias("root"))
+    alone = more.toDF("node", "root").join(roots, "node", "left_anti")
+    return _named(sketched, classes.select("set_key", "node", "doc_id"), joined.union(alone))
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
