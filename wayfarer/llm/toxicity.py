@@ -114,7 +114,9 @@ def fit(docs: DataFrame, labels: DataFrame, terms=IDENTITY_TERMS) -> tuple[np.nd
         return np.empty(0, np.int64), np.array([np.log((toxic + 0.5) / (clean + 0.5)) if toxic + clean else -np.log(3)])
     groups = _identity_columns(terms)
     found = _informative(sets, toxic, clean).toArrow().column("word").to_numpy()
-    words = np.unique(np.concatenate([found, *groups]).astype(np.int64))
+    # A group name's beginnings would carry its weight past the swaps.
+    begun = np.concatenate([distinct_words(t.encode()) for group in terms for t in group]).view(np.int64)
+    words = np.unique(np.concatenate([np.setdiff1d(found, begun), *groups]).astype(np.int64))
     chosen = F.array_intersect("words", F.lit(words.tolist()))
     rows = sets.select("toxic", chosen.alias("words")).toArrow()
     x = np.zeros((rows.num_rows, len(words)), np.float32)
