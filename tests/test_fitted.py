@@ -119,13 +119,13 @@ def test_stratified_folds_ignore_row_order_and_partitioning(spark, sf001):
     assert a["fold"].tolist() != c["fold"].tolist()
 
 
-@pytest.mark.parametrize("buckets", [None, 3, 4096])
-def test_stratified_folds_keep_a_hot_label_even(spark, buckets):
+@pytest.mark.parametrize("bits", [None, 2, 12])
+def test_stratified_folds_keep_a_hot_label_even(spark, bits):
     # Made-up rows: one label holds most sessions, the others a handful.
     rows = spark.range(20000).select(F.col("id").alias("sid"),
                                      F.when(F.col("id") % 50 == 0, F.col("id") % 3 + 1)
                                      .otherwise(0).alias("click_mode"))
-    pdf = (stratified_folds(rows, "click_mode", "sid", 5, 2019, buckets)
+    pdf = (stratified_folds(rows, "click_mode", "sid", 5, 2019, bits)
            .join(rows, "sid").groupBy("click_mode", "fold").count().toPandas())
     spread = pdf.groupby("click_mode")["count"].agg(lambda c: c.max() - c.min())
     assert spread.max() <= 1 and pdf["count"].sum() == 20000

@@ -21,11 +21,12 @@ MEASURES = {"dist": "distance", "price": "price", "eta": "eta"}
 def parse_plan_list(text: Column) -> Column:
     """Plan list of a JSON text as an array of typed structs.
 
-    Null, empty or malformed text gives an empty array.  Fields are parsed as
+    Null, empty or malformed text gives an empty array, and so does anything
+    but one whole JSON array, such as a bare object or text after the array.  Fields are parsed as
     text first, so quoted numbers still count; a field that is missing or not
     an integer is null, and so is an empty price.
     """
-    raw = F.from_json(text, PLAN_ELEMENT_JSON)
+    raw = F.from_json(F.when(text.rlike(r"^\s*\[[^\[\]]*\]\s*$"), text), PLAN_ELEMENT_JSON)
     typed = F.transform(
         raw,
         lambda p: F.struct(
@@ -74,7 +75,7 @@ def mode_flags(plans: Column) -> dict[str, Column]:
     modes = F.transform(plans, lambda p: p["transport_mode"])
     flags = {"mode_feas_0": (F.size(plans) == 0).cast("int")}
     for m in MODES:
-        flags[f"mode_feas_{m}"] = F.array_contains(modes, m).cast("int")
+        flags[f"mode_feas_{m}"] = F.coalesce(F.array_contains(modes, m).cast("int"), F.lit(0))
     return flags
 
 

@@ -95,6 +95,11 @@ def classification_report(pred: DataFrame, truth: str = "label", predicted: str
     return per_class.unionByName(acc).unionByName(macro).unionByName(weighted)
 
 
+# F2 scores are summed as whole numbers, so that equal thresholds tie exactly:
+# the least common multiple of 5 to 16 stands for a score of 5.
+F2_WHOLE = 720720
+
+
 def search_thresholds(scored: DataFrame, label: str = "label", prob: str = "probability",
                       resolution: int = 100, start: float = 0.2,
                       n_classes: int = N_CLASSES) -> list[float]:
@@ -117,20 +122,18 @@ def search_thresholds(scored: DataFrame, label: str = "label", prob: str = "prob
         others = F.aggregate(above, F.lit(0), lambda a, x: a + x) - F.get(above, c)
         y_hit_other = F.get(above, F.col("y")) == 1
         pc = F.get(F.col("p"), c)
-        f2_in = F.when(F.col("y") == c, 5.0 / (5.0 + others)).when(y_hit_other, 5.0 / (5.0 + others)) \
-            .otherwise(0.0)
-        f2_out = F.when(F.col("y") == c, F.lit(0.0)).when(y_hit_other, 5.0 / (4.0 + others)).otherwise(0.0)
+        f2 = lambda predicted: (F.lit(F2_WHOLE) / (4 + predicted)).cast("bigint")
+        f2_in = F.when((F.col("y") == c) | y_hit_other, f2(1 + others)).otherwise(0)
+        f2_out = F.when(F.col("y") == c, 0).when(y_hit_other, f2(others)).otherwise(0)
         j = F.aggregate(cand_arr, F.lit(0), lambda a, t: a + (pc > t).cast("int"))
         rows = base.select(j.alias("j"), f2_in.alias("fin"), f2_out.alias("fout")).groupBy("j").agg(
-            F.sum("fout").alias("out"), F.sum(F.col("fin") - F.col("fout")).alias("gain"),
-            F.count("*").alias("n")).collect()
+            F.sum("fout").alias("out"), F.sum(F.col("fin") - F.col("fout")).alias("gain")).collect()
         total_out = sum(r["out"] for r in rows)
-        n = sum(r["n"] for r in rows) or 1
         gain_at = {r["j"]: r["gain"] for r in rows}
         best_t, best = None, None
         for i, t in enumerate(cands):
             # candidate i counts rows whose probability is above t, i.e. j > i
-            score = (total_out + sum(g for jj, g in gain_at.items() if jj > i)) / n
+            score = total_out + sum(g for jj, g in gain_at.items() if jj > i)
             if best is None or score > best:
                 best, best_t = score, t
         th[c] = best_t

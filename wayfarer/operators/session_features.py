@@ -149,9 +149,9 @@ def od_shape(sessions: DataFrame) -> DataFrame:
 
 def agreement_columns(modes: dict[str, Column]) -> dict[str, Column]:
     first = modes["first_mode"]
-    return {"first_is_shortest": (first == modes["min_dist_mode"]).cast("int"),
-            "first_is_fastest": (first == modes["min_eta_mode"]).cast("int"),
-            "first_is_cheapest": (first == modes["min_price_mode"]).cast("int")}
+    same = lambda other: F.coalesce((first == modes[other]).cast("int"), F.lit(0))
+    return {"first_is_shortest": same("min_dist_mode"), "first_is_fastest": same("min_eta_mode"),
+            "first_is_cheapest": same("min_price_mode")}
 
 
 def first_mode_agreement(sessions: DataFrame) -> DataFrame:

@@ -19,10 +19,13 @@ from wayfarer.operators import pivots as V
 from wayfarer.operators import session_features as SF
 from wayfarer.operators import sessions as S
 from wayfarer.operators import spatial
+from wayfarer.plans.storage import written
 from wayfarer.sources import side_docs
 from wayfarer.sources.tables import read_table, read_trip_logs
 
 CITY = "metro_a"
+# What the plan statistics are built from.
+PLAN_TABLES = ("trip_queries_train", "trip_queries_test", "trip_plans_train", "trip_plans_test", "trip_choices")
 
 
 def _logs(spark: SparkSession, root: str):
@@ -49,11 +52,13 @@ def _context(spark, root):
 # Sessions and plan rows --------------------------------------------------
 
 def build_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return S.build_sessions(_logs(spark, root))
+    """The labelled session table, stored."""
+    return written(S.build_sessions(_logs(spark, root)), "sessions")
 
 
 def explode_plan_rows(spark: SparkSession, root: str) -> DataFrame:
-    return S.explode_plans(_logs(spark, root))
+    """The plan-row table, stored."""
+    return written(S.explode_plans(_logs(spark, root)), "plan_rows")
 
 
 def plan_context(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +92,8 @@ def split_train_test(spark: SparkSession, root: str) -> DataFrame:
 # Side documents ----------------------------------------------------------
 
 def subway_stations(spark: SparkSession, root: str) -> DataFrame:
-    return side_docs.flatten_stations(read_table(spark, root, "subway_lines"))
+    """The station table, stored."""
+    return written(side_docs.flatten_stations(read_table(spark, root, "subway_lines")), "stations")
 
 
 def weather_table(spark: SparkSession, root: str) -> DataFrame:
@@ -392,10 +398,11 @@ def feature_table_extended(spark, root):
 
 def materialize_feature_table(spark, root, name: str = "plan_stats"):
     """Store the plan statistics table once under the shared folder and
-    reuse the completed copy on later runs."""
-    from wayfarer.plans.storage import output_path
+    reuse the completed copy on later runs over the same data."""
+    from wayfarer.plans.storage import data_mark, output_path
     from wayfarer.sources.sinks import materialize_features
-    return materialize_features(spark, output_path(spark, f"features/{name}", fresh=True),
+    mark = data_mark(spark, [f"{root}/{t}.parquet" for t in PLAN_TABLES])
+    return materialize_features(spark, output_path(spark, f"features/{name}-{mark}"),
                                 lambda: plan_stats(spark, root))
 
 
@@ -441,7 +448,7 @@ def holdout_recommend(spark, root):
     return R.holdout_recommend(spark, prepared, out)["recommendations"]
 
 
-def early_stopping(spark, root, patience: int = 100, max_rounds: int = 300):
+def early_stopping(spark, root, patience: int = 100):
     """Validation loss per boosting round on the time holdout, with the best
     round under the given patience."""
     from wayfarer.ml import models as ML
@@ -453,7 +460,7 @@ def early_stopping(spark, root, patience: int = 100, max_rounds: int = 300):
     data = prepared.train.join(split, "sid")
     rounds, curve, _ = ML.boosted_one_vs_rest(data.where(~F.col("is_validation")),
                                               data.where(F.col("is_validation")),
-                                              max_rounds=max_rounds, patience=patience)
+                                              patience=patience)
     rows = [(i + 1, float(v), i + 1 == rounds) for i, v in enumerate(curve)]
     return spark.createDataFrame(rows, "round int, validation_loss double, is_best boolean")
 

@@ -91,7 +91,7 @@ def bagged_recommend(spark: SparkSession, prepared: Prepared, out_dir: str, make
 
 
 def holdout_recommend(spark: SparkSession, prepared: Prepared, out_dir: str, n: int = 63388,
-                      max_rounds: int = 300, patience: int = 100, **boost) -> dict:
+                      patience: int = 100, **boost) -> dict:
     """Latest training sessions as validation, boosting with early stopping,
     a per-class report on validation and test recommendations."""
     n = min(n, prepared.labels.count() // 5)
@@ -99,9 +99,9 @@ def holdout_recommend(spark: SparkSession, prepared: Prepared, out_dir: str, n:
     split = ML.materialize(split.select("sid", "is_validation"), f"{out_dir}/split")
     data = prepared.train.join(split, "sid")
     fit, val = data.where(~F.col("is_validation")), data.where(F.col("is_validation"))
-    rounds, curve, models = ML.boosted_one_vs_rest(fit, val, max_rounds=max_rounds, patience=patience, **boost)
+    rounds, curve, models = ML.boosted_one_vs_rest(fit, val, patience=patience, **boost)
     val_scores = ML.score_one_vs_rest(models, val, keep=("sid", "label"))
-    pred = val_scores.select("label", M.argmax_class(F.col("probability")).cast("double").alias("prediction"))
+    pred = val_scores.select(F.col("label").cast("int").alias("label"), M.argmax_class(F.col("probability")).cast("int").alias("prediction"))
     report = M.classification_report(pred)
     report.write.mode("overwrite").parquet(f"{out_dir}/validation_report")
     test_scores = ML.score_one_vs_rest(models, prepared.test)

@@ -8,10 +8,11 @@ has none, which is the case in local runs and tests.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -46,6 +47,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table of its own under ``name`` and read it back."""
+    path = output_path(df.sparkSession, f"tables/{name}", fresh=True)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def data_mark(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of the tables' places, sizes and times of change: other
+    or changed data has another one."""
+    said = []
+    for path in paths:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        status = fs.getFileStatus(p)
+        said.append((str(status.getPath()), fs.getContentSummary(p).getLength(), status.getModificationTime()))
+    return hashlib.sha256(repr(said).encode()).hexdigest()[:16]
+
+
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
