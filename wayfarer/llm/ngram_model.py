@@ -26,6 +26,8 @@ SHARE = 1 << 22
 FILTER_BITS, PROBES = 1 << 27, 12
 #: Share of a bigram's observed mass that stays with it; the rest backs off.
 TRUST = 0.95
+#: Tokens that are scored in one go.
+TOGETHER = 1 << 18
 #: Stands for the end of a text; a word's hash is this with chance 2**-64.
 END = np.array([0x5E17D0FE9D2C6A4B], np.uint64)
 
@@ -50,16 +52,16 @@ def places(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.where(frequent[at] == words, at, -1) if len(frequent) else np.full(len(words), -1)
 
 
-def _pairs(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Packed bigrams of frequent words and where their second word stands."""
+def _pairs(at: np.ndarray) -> np.ndarray:
+    """The bigrams of frequent words, each packed into one number."""
     both = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0))
-    return at[both] << 32 | at[both + 1], both + 1
+    return at[both] << 32 | at[both + 1]
 
 
 def _count_pairs(frequent):
     def run(batches):
         for batch in batches:
-            yield _counted([_pairs(places(tokens(t), frequent.value["word"]))[0] for t in batch.column("text")], "pair")
+            yield _counted([_pairs(places(tokens(t), frequent.value["word"])) for t in batch.column("text")], "pair")
     return run
 
 
@@ -90,32 +92,57 @@ def levels(pairs: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return found
 
 
+def _together(texts):
+    """Tokens of consecutive texts, about TOGETHER at a time, with the place
+    where each text begins."""
+    words, starts, size = [], [], 0
+    for text in texts:
+        own = tokens(text)
+        words.append(own)
+        starts.append(size)
+        size += len(own)
+        if size >= TOGETHER:
+            yield np.concatenate(words), np.array(starts)
+            words, starts, size = [], [], 0
+    if words:
+        yield np.concatenate(words), np.array(starts)
+
+
+def _settled(word: np.ndarray, starts: np.ndarray, m: dict) -> list[pa.Array]:
+    """For each text its length, what the frequent part settles, and the other
+    words; no bigram reaches from one text into the next."""
+    at = places(word, m["word"])
+    head = at >= 0
+    count = m["count"][at[head]]
+    p, base = np.ones(len(word)), np.zeros(len(word))
+    p[head] = (count + 1) * m["seen"] / (m["n"] + m["v"])
+    base[head] = np.log10((count + 1) / (m["n"] + m["v"] + 1))
+    before = np.append(-1, at[:-1])
+    before[starts] = -1
+    p[before >= 0] *= m["back_off"][before[before >= 0]]
+    where = np.flatnonzero((before >= 0) & head)
+    pair = before[where] << 32 | at[where]
+    level = levels(pair, m["bits"])
+    pair, where, level = pair[level > 0], where[level > 0], level[level > 0]
+    p[where] += TRUST * m["least"] * 2.0 ** (level - 1) / m["count"][pair >> 32]
+    known = np.add.reduceat(head.astype(np.int64), starts)
+    length = np.diff(np.append(starts, len(word)))
+    ends = np.append(0, np.cumsum(length - known)).astype(np.int32)
+    return [pa.array(length.astype(np.int64)), pa.array(known), pa.array(np.add.reduceat(base, starts)),
+            pa.array(np.add.reduceat(np.log10(np.minimum(p, 1)), starts)),
+            pa.ListArray.from_arrays(pa.array(ends), pa.array(word[~head].view(np.int64)))]
+
+
 def _score(model):
-    """Per text: what the frequent part settles, and the other words."""
+    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rest"]
+
     def run(batches):
-        m = model.value
         for batch in batches:
-            out = []
-            for text in batch.column("text"):
-                word = tokens(text)
-                at = places(word, m["word"])
-                head = at >= 0
-                count = m["count"][at[head]]
-                p = np.ones(len(word))
-                p[head] = (count + 1) * m["seen"] / (m["n"] + m["v"])
-                before = at[:-1]
-                p[1:][before >= 0] *= m["back_off"][before[before >= 0]]
-                pair, where = _pairs(at)
-                level = levels(pair, m["bits"])
-                pair, where, level = pair[level > 0], where[level > 0], level[level > 0]
-                p[where] += TRUST * m["least"] * 2.0 ** (level - 1) / m["count"][pair >> 32]
-                base = np.log10((count + 1) / (m["n"] + m["v"] + 1)).sum()
-                out.append((len(word), int(head.sum()), float(base), float(np.log10(np.minimum(p, 1)).sum()), word[~head].view(np.int64)))
-            n, known, base, score, rest = zip(*out) if out else ((),) * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), pa.array(n, pa.int64()), pa.array(known, pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(score, pa.float64()), pa.array(rest, pa.list_(pa.int64()))],
-                ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rest"])
+            at = 0
+            for word, starts in _together(batch.column("text")):
+                ids = batch.slice(at, len(starts))
+                at += len(starts)
+                yield pa.RecordBatch.from_arrays([ids.column("doc_id"), ids.column("held_out"), *_settled(word, starts, model.value)], names)
     return run
 
 
