@@ -6,6 +6,7 @@ from wayfarer.functions import geo, plans
 from wayfarer.ml.metrics import search_thresholds
 from wayfarer.ml.models import best_round
 from wayfarer.ml.validation import stratified_folds
+from wayfarer.operators import aggregates, click_history, screening
 from wayfarer.operators import session_features as SF
 from wayfarer.operators.spatial import nearest_station
 from wayfarer.plans import jobs
@@ -87,3 +88,31 @@ def test_metrics_history_grows_by_one_row(spark, tmp_path):
     path = str(tmp_path / "history")
     sizes = [append_metrics(spark, path, "m", "f", s, datetime.datetime(2024, 1, 1)).count() for s in (0.5, 0.25)]
     assert sizes == [1, 2]
+
+
+def test_only_earlier_clicks_of_others_count(spark):
+    ctx = spark.sql("""SELECT sid, 0 AS planid, mode AS transport_mode, pid, o, d, to_timestamp_ntz(at) AS req_time FROM VALUES
+        (1L, 3, 7L, 'a', 'b', '2024-01-01 10:30:00'), (2L, 3, 7L, 'b', 'a', '2024-01-01 12:00:00'),
+        (3L, 5, CAST(NULL AS BIGINT), 'a', 'b', '2024-01-02 09:00:00'), (4L, CAST(NULL AS INT), 7L, CAST(NULL AS STRING), 'b', '2024-01-02 09:00:00')
+        AS t(sid, mode, pid, o, d, at)""")
+    clicks = spark.sql("""SELECT sid, to_timestamp_ntz(at) AS click_time, mode AS transport_mode, pid, o, d FROM VALUES
+        (1L, '2024-01-01 10:10:00', 3, 7L, 'a', 'b'), (8L, '2024-01-01 10:30:00', 3, 7L, 'a', 'b'),
+        (9L, '2024-01-01 10:20:00', 5, CAST(NULL AS BIGINT), 'a', 'b') AS t(sid, at, mode, pid, o, d)""")
+    rows = click_history.prior_clicks(ctx, clicks).orderBy("sid").collect()
+    assert [tuple(r)[3:] for r in rows] == [(0, 0, 1, 0), (2, 2, 0, 0), (None, None, 3, 1), (2, None, None, None)]
+
+
+def test_screening_sets_rows_aside_with_all_their_problems(spark):
+    rows = spark.createDataFrame([(1, "[]"), (1, "[]"), (2, "[{}] more"), (3, None), (4, "[]"), (None, "{}")], "sid long, plans string")
+    found = screening.screened(rows, screening.plan_checks(), spark.range(1, 4).toDF("sid"))
+    got = sorted((r.sid or 0, r.plans or "", sorted(r.problems), r.n_rows) for r in found.collect())
+    assert got == [(0, "{}", ["bad_plans", "no_request"], 1), (1, "[]", ["repeated"], 2), (1, "[]", ["repeated"], 2),
+                   (2, "[{}] more", ["bad_plans"], 1), (3, "", ["bad_plans"], 1), (4, "[]", ["no_request"], 1)]
+
+
+def test_attached_features_leave_out_columns_by_pattern(spark):
+    base = spark.createDataFrame([(1, 5), (2, 6), (3, None)], "sid long, pid long")
+    table = spark.createDataFrame([(5, 10, 11), (None, 12, 13)], "pid long, n_days long, n_click long")
+    got = aggregates.attach_features(base, table, ["pid"], "click$")
+    assert set(got.columns) == {"sid", "pid", "n_days"}
+    assert sorted((r.sid, r.n_days) for r in got.collect()) == [(1, 10), (2, None), (3, None)]

@@ -16,6 +16,12 @@ from wayfarer.schemas import MODES, PLAN_ELEMENT_JSON
 PLAN_FIELDS = ("distance", "price", "eta", "transport_mode")
 # Short names used in feature columns for the three plan measures.
 MEASURES = {"dist": "distance", "price": "price", "eta": "eta"}
+ONE_ARRAY = r"^\s*\[[^\[\]]*\]\s*$"
+
+
+def is_plan_list(text: Column) -> Column:
+    """Whether a text is one whole JSON array, perhaps an empty one."""
+    return F.coalesce(text.rlike(ONE_ARRAY) & F.json_array_length(text).isNotNull(), F.lit(False))
 
 
 def parse_plan_list(text: Column) -> Column:
@@ -26,7 +32,7 @@ def parse_plan_list(text: Column) -> Column:
     text first, so quoted numbers still count; a field that is missing or not
     an integer is null, and so is an empty price.
     """
-    raw = F.from_json(F.when(text.rlike(r"^\s*\[[^\[\]]*\]\s*$"), text), PLAN_ELEMENT_JSON)
+    raw = F.from_json(F.when(text.rlike(ONE_ARRAY), text), PLAN_ELEMENT_JSON)
     typed = F.transform(
         raw,
         lambda p: F.struct(

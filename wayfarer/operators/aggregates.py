@@ -13,6 +13,8 @@ per-list deviations of ``session_features`` are population deviations.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +44,14 @@ def _attach(base: DataFrame, table: DataFrame, keys: list[str], cols: list[str])
     return base.join(table, keys, "left").select("sid", *cols)
 
 
-def attach_features(base: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
-    """Left equi-join of a keyed feature table; misses stay null."""
-    return base.join(table, keys, "left")
+def attach_features(base: DataFrame, table: DataFrame, keys: list[str], leave_out: str | None = None) -> DataFrame:
+    """``base`` with the columns of a keyed feature table, but for those whose
+    names match the pattern ``leave_out``.  A key that the table lacks gives
+    nulls; rows with a null key get theirs without a join, since anonymous
+    requests would all meet in one task."""
+    kept = [c for c in table.columns if c in keys or not (leave_out and re.search(leave_out, c))]
+    found = base.where(_not_null(*keys)).join(table.select(*kept), keys, "left")
+    return found.unionByName(base.where(~_not_null(*keys)), allowMissingColumns=True)
 
 
 def user_session_count(sessions: DataFrame) -> DataFrame:

@@ -8,14 +8,17 @@ the work itself lives in ``wayfarer.operators`` and ``wayfarer.ml``.
 
 from __future__ import annotations
 
+from functools import reduce
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import aggregates as A
+from wayfarer.operators import click_history
 from wayfarer.operators import graph as G
 from wayfarer.operators import pivots as V
+from wayfarer.operators import screening
 from wayfarer.operators import session_features as SF
 from wayfarer.operators import sessions as S
 from wayfarer.operators import spatial
@@ -89,6 +92,22 @@ def split_train_test(spark: SparkSession, root: str) -> DataFrame:
     return S.split_train_test(stats)
 
 
+def screen_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Problems of log rows by table and sid.  The rows themselves are set
+    aside, unchanged, in a quarantine table for each log."""
+    tables = {name: read_table(spark, root, name) for name in PLAN_TABLES}
+    requests = tables["trip_queries_train"].select("sid").union(tables["trip_queries_test"].select("sid"))
+    reports = []
+    for name, rows in tables.items():
+        if name.startswith("trip_queries"):
+            found = screening.screened(rows, screening.request_checks())
+        else:
+            checks = screening.plan_checks() if name.startswith("trip_plans") else {}
+            found = screening.screened(rows, checks, requests)
+        reports.append(screening.problem_report(written(found, f"quarantine/{name}"), name))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Side documents ----------------------------------------------------------
 
 def subway_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -206,6 +225,22 @@ def time_slot_diversity(spark, root):
     return A.time_slot_diversity(_queries(spark, root))
 
 
+def attach_features(spark: SparkSession, root: str, leave_out: str = "click$") -> DataFrame:
+    """Each session with the features of its user, route and time slot, but
+    for columns named like ``leave_out``, which count labels."""
+    out = A.with_time_keys(_queries(spark, root)).select("sid", "pid", "o", "d", "hour", "weekday")
+    keys = {"pid": user_diversity, "o d": od_diversity, "hour weekday": time_slot_diversity}
+    for key, table in keys.items():
+        out = A.attach_features(out, table(spark, root), key.split(), leave_out)
+    return out.drop("pid", "o", "d", "hour", "weekday")
+
+
+def prior_clicks(spark: SparkSession, root: str) -> DataFrame:
+    """Earlier choices of each offered plan's mode by its user and on its route."""
+    clicks = click_history.training_clicks(_queries(spark, root), _logs(spark, root).choices)
+    return click_history.prior_clicks(_context(spark, root)[1], clicks)
+
+
 def od_mode_counts(spark, root):
     sp, ctx = _context(spark, root)
     return V.od_mode_counts(sp, ctx)
