@@ -37,6 +37,8 @@ SPREAD = 2000
 BLOCK_ROWS, BLOCK_BYTES, PIVOTS = 64, 16 << 20, 8
 #: Rows on each side when two blocks of a large cluster meet.
 SIDE_ROWS = 128
+#: Shares a cluster's rows are dealt in when they learn their cluster's plan.
+SHARES = 64
 REST = np.uint64((1 << 46) - 1)
 EDGES = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(57)
 
@@ -127,6 +129,15 @@ def _linked(width: int, percent: int, parts: bool):
     return run
 
 
+def _with_plan(members: DataFrame, plan: DataFrame, how: str) -> DataFrame:
+    """``members`` with the ``plan`` of their cluster.  Joined by share as well,
+    a large cluster neither meets in one task here nor stays in one for the
+    comparison of its blocks."""
+    shares = plan.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    share = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(SHARES)).cast("int")
+    return members.withColumn("share", share).join(shares, ["cluster", "share"], how).drop("share")
+
+
 def _compare(blocks: DataFrame, width: int, percent: int, parts: bool = False) -> DataFrame:
     rows = blocks.select("cluster", "block", "node", "root", "text")
     return rows.groupBy("cluster", "block").applyInPandas(_linked(width, percent, parts), "a long, b long")
@@ -152,7 +163,7 @@ def _further_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
             .where("parts > 1")
             .select("cluster", "main", cut(F.col("main_n"), F.col("main_bytes")).alias("inner"),
                     cut(F.col("n") - F.col("main_n"), F.col("bytes") - F.col("main_bytes")).alias("outer")))
-    row = parts.join(plan, "cluster").withColumn("within", F.col("root") == F.col("main"))
+    row = _with_plan(parts, plan, "inner").withColumn("within", F.col("root") == F.col("main"))
     spot = F.pmod(F.xxhash64("node", F.lit(2)), F.when(F.col("within"), F.col("inner")).otherwise(F.col("outer"))).cast("int")
     row = row.withColumn("own", spot + F.when(F.col("within"), F.col("outer")).otherwise(0))
     last = F.when(F.col("within"), F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1
@@ -167,8 +178,8 @@ def _members(text: DataFrame, clusters: DataFrame) -> DataFrame:
     found = stored(text.join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("of")))
                    .select("cluster", "node", "text"), "members")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.length("text")) / BLOCK_BYTES)).cast("int")
-    plan = found.groupBy("cluster").agg(F.count("*").alias("members"), blocks.alias("blocks"))
-    return found.join(plan, "cluster")
+    plan = found.groupBy("cluster").agg(F.count("*").alias("members"), blocks.alias("blocks")).where("blocks > 1")
+    return _with_plan(found, plan, "left").fillna(1, ["members", "blocks"])
 
 
 def _named(sketched: DataFrame, classes: DataFrame, roots: DataFrame) -> DataFrame:
