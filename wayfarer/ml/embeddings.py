@@ -9,13 +9,14 @@ is a plain column expression or a keyed join.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions import geo
 from wayfarer.ml import decomposition as D
 from wayfarer.ml import text
+from wayfarer.plans.storage import written
 from wayfarer.schemas import PROFILE_COLUMNS
 
 
@@ -92,13 +93,22 @@ def coordinate_clusters(sessions: DataFrame, k: int = 50, seed: int = 2019) -> D
             .select("sid", "o_coord_cluster", "d_coord_cluster"))
 
 
+def _codes(df: DataFrame, col: str) -> DataFrame:
+    """(col, code): the place of each distinct non-null value in sorted order.
+    Values are dealt in sorted ranges, stored, and numbered range by range."""
+    distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
+    ranges = written(distinct.repartitionByRange(col).withColumn("range", F.spark_partition_id()), f"labels/{col}")
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy("range").count().select("range", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("range").orderBy(col)) - 1
+    return ranges.withColumn("place", place).join(starts, "range").select(
+        col, (F.col("start") + F.col("place")).cast("int").alias(f"{col}_code"))
+
+
 def label_encode(df: DataFrame, cols: list[str]) -> DataFrame:
     """Dense integer codes in ascending sorted order of the distinct
     non-null values of each column (``{col}_code``); null stays null."""
     out = df
     for c in cols:
-        idx = StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc",
-                            handleInvalid="keep").fit(df.where(F.col(c).isNotNull()))
-        out = idx.transform(out).withColumn(
-            f"{c}_code", F.when(F.col(c).isNotNull(), F.col(f"{c}_idx").cast("int"))).drop(f"{c}_idx")
-    return out
+        out = out.join(_codes(df, c), c, "left")
+    return out.select(*df.columns, *[f"{c}_code" for c in cols])

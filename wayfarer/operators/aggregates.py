@@ -178,13 +178,18 @@ def centroid_distances(sessions: DataFrame, ctx: DataFrame) -> DataFrame:
     """L1 distance in degrees of each end from the mean centre and from the
     modal centre (per-axis mode, lowest on a tie) of the distinct trip ends.
 
-    The four centre coordinates are one aggregate row, read as scalars.
+    Coordinate values are counted first, so no task holds them all; the centres
+    are two small rows, one an axis.
     """
     pool = (ctx.select(F.explode(F.array("o", "d")).alias("point")).where(F.col("point").isNotNull())
-            .distinct().select(geo.longitude(F.col("point")).alias("lng"),
-                               geo.latitude(F.col("point")).alias("lat")))
-    c = pool.agg(F.avg("lng"), F.avg("lat"), F.mode("lng", True), F.mode("lat", True)).first()
-    mean_lng, mean_lat, mode_lng, mode_lat = (F.lit(x).cast("double") for x in c)
+            .distinct().select(F.posexplode(F.array(geo.longitude(F.col("point")), geo.latitude(F.col("point"))))
+                               .alias("axis", "value")))
+    counts = pool.where(F.col("value").isNotNull()).groupBy("axis", "value").agg(F.count("*").alias("n"))
+    centres = {r["axis"]: (r["mean"], r["mode"]) for r in counts.groupBy("axis").agg(
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+        (-F.max(F.struct("n", (-F.col("value")).alias("least")))["least"]).alias("mode")).collect()}
+    (mean_lng, mode_lng), (mean_lat, mode_lat) = (
+        [F.lit(x).cast("double") for x in centres.get(axis, (None, None))] for axis in (0, 1))
     base = sessions_with_plans(sessions)
     cols = []
     for end in ("o", "d"):
@@ -249,7 +254,11 @@ def keyed_period_stats(sessions: DataFrame, ctx: DataFrame, key: str) -> DataFra
 
 
 def user_period_stats(sessions: DataFrame, ctx: DataFrame) -> DataFrame:
-    return keyed_period_stats(sessions, ctx, "pid")
+    """The same by user.  Anonymous sessions get their nulls without the
+    joins, in which those of a day would share one key."""
+    known = keyed_period_stats(sessions.where(F.col("pid").isNotNull()), ctx, "pid")
+    anonymous = sessions_with_plans(sessions).where(F.col("pid").isNull()).select("sid")
+    return known.unionByName(anonymous, allowMissingColumns=True)
 
 
 def origin_period_stats(sessions: DataFrame, ctx: DataFrame) -> DataFrame:
