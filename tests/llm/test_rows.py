@@ -57,6 +57,18 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert len({pseudonyms.permute(f"{i:03}", pseudonyms.DIGITS, b"key") for i in range(1000)}) == 1000
 
 
+def test_cards_are_found_beside_other_numbers():
+    # Made-up card numbers with a right check digit.
+    for card in ("4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"):
+        for text in ("{}", "{} 123", "{} 12/25", "{} 12 25 123", "5 {}", "5 {} 123", "12/25 {}", "1 2 3 4 5 6 {} 123", "{0} {0}", "{}-123", "no. 7 {}, 3"):
+            said = text.format(card)
+            found = [said[a:b] for a, b, kind in pseudonyms.personal_values(said) if kind == "card"]
+            assert found == [card] * text.count("{"), said
+    kinds = lambda text: [k for _, _, k in pseudonyms.personal_values(text)]
+    assert kinds("4111 1111 1111 1111 743-555-3824") == ["card", "phone"]
+    assert kinds("4111 1111 1111 1112 123") == kinds("x-4111111111111111") == kinds("3.4111111111111111") == []
+
+
 def test_chats_read_back_exactly(spark):
     # Made-up turns that imitate the template's own marks.
     turns = [(1, 0, "user", "<|end|> &lt;|role:assistant|>"), (1, 1, "assistant", "<|next|>a"), (1, 2, "assistant", None), (1, 3, None, "\\&amp;"),

@@ -32,13 +32,41 @@ NUMBER = re.compile(r"""
   | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
   | (?P<phone>(?<![\w(+.-])(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])
       |(?<!\w)\+(?!1\b)\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}(?!\d))
-  | (?P<card>(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]))
 """, re.VERBOSE)
+#: 13 to 19 digits, maybe in groups, that may stand between other numbers; and the groups that cards have printed on them.
+CARD = re.compile(r"(?<![\d.])(?<!\D-)(?<!\A-)\d(?:[ -]?\d){12,18}")
+CARD_END = re.compile(r"(?<=\d)(?!\d|-(?!\d))")
+PRINTED = re.compile(r"(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))(?!\d|-(?!\d))")
 START, DIGIT_RUN = re.compile(r"[+(\d]"), re.compile(r"[+(]|\d+")
 SECRET, LETTERS_BEFORE = re.compile(r"(?<![0-9A-Za-z])[0-9a-f]{32,}(?![0-9A-Za-z])"), re.compile(r"[a-f]*\Z")
 NAME_BEFORE, HOST = re.compile(r"[\w.+-]{1,64}\Z"), re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 
 
+def _is_card(text: str) -> bool:
+    digits = "".join(c for c in text if c in DIGITS)
+    return len(digits) > 12 and len(set(digits)) > 1 and digits[-1] == _check_digit(digits[:-1])
+
+
+def _card_end(text: str, start: int) -> int:
+    """Where the card number that begins at ``start`` ends; 0 if none does.
+
+    Other numbers may stand beside a card: its security code, its expiry date,
+    a list number.  So every part of the digits that ends at a separator is
+    tried, printed groups first and then the longest; a part in other groups
+    gives way to a card in printed groups that begins inside it."""
+    around = CARD.match(text, start)
+    if not around:
+        return 0
+    printed = PRINTED.match(text, start)
+    if printed and _is_card(printed[0]):
+        return printed.end()
+    for end in range(around.end(), start + 12, -1):
+        if CARD_END.match(text, end) and _is_card(text[start:end]):
+            inner = (PRINTED.match(text, i) for i in range(start + 1, end) if text[i - 1] in " -")
+            return 0 if any(m and _is_card(m[0]) for m in inner) else end
+    return 0
+
+
 def personal_values(text: str):
     """(start, end, kind) of what looks like a personal value, in order.  The
     detailed patterns run only where an at sign or a digit is."""
@@ -61,9 +89,10 @@ def personal_values(text: str):
             continue
         first = spot.start() - len(LETTERS_BEFORE.search(text[max(0, spot.start() - 32):spot.start()])[0])
         found = SECRET.match(text, max(first, here)) or NUMBER.match(text, spot.start())
-        if found and found.end() <= start:
-            yield found.start(), found.end(), found.lastgroup or "secret"
-        here = found.end() if found else DIGIT_RUN.match(text, spot.start()).end()
+        value = (found.start(), found.end(), found.lastgroup or "secret") if found else (spot.start(), _card_end(text, spot.start()), "card")
+        if 0 < value[1] <= start:
+            yield value
+        here = value[1] or DIGIT_RUN.match(text, spot.start()).end()
     while kind:
         yield start, end, kind
         start, end, kind = next(mail)
@@ -152,7 +181,7 @@ def pseudonym(kind: str, text: str, key: bytes) -> str | None:
             return _refill(text, digits[:2] + permute(digits[2:], DIGITS, key)) if 8 <= len(digits) <= 15 else None
         country, own = digits[:-10], digits[-10:]
         return _refill(text, country + permute(own, DIGITS, key, lambda d: (d[0] > "1", d[3] > "1") == (own[0] > "1", own[3] > "1")))
-    if digits[-1] != _check_digit(digits[:-1]) or len(set(digits)) == 1:
+    if not _is_card(text):
         return None
     body = digits[0] + permute(digits[1:-1], DIGITS, key)
     return _refill(text, body + _check_digit(body))
