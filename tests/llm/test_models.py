@@ -60,6 +60,17 @@ def test_grades_are_ordered_and_predicted(spark):
     assert quality.quality_grades(docs, ratings.limit(0)).where("kept").count() == 301
 
 
+def test_grades_follow_the_wording_alone(spark):
+    # Made up: sales talk and prose with the same spelling, marks and lengths of words.
+    r, rows = random.Random(5), []
+    telling = (["offer", "bonus", "deals", "cheap"], ["river", "stone", "cloud", "field"])
+    for i in range(400):
+        rows.append((i, " ".join(r.choice(telling[i % 2]) if r.random() < 0.2 else f"{r.choice('abcdefgh')}{r.choice('aeiou')}ten" for _ in range(50)) + ".", "x"))
+    ratings = spark.createDataFrame([(i, i % 2) for i in range(250)], "doc_id long, grade int")
+    found = quality.quality_grades(spark.createDataFrame(rows, DOCS), ratings).where("doc_id >= 250").collect()
+    assert np.mean([x.kept == (x.doc_id % 2 == 1) for x in found]) > 0.95
+
+
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="no tokenizer files")
 def test_counts_equal_those_of_whole_texts(spark):
     texts = ["a b", " a  b ", "a\nb c\t d", "", None, "▁a ▁ b", "<s> x </s>", "  ", "né　e x", "ab " * 5000, "x" * 3000, "a b", "😀 é"]
