@@ -97,3 +97,19 @@ def test_base_scores_equal_plain_counts_and_the_model_beats_them(spark):
     assert sum(found[i].score for i in held) > 0.8 * sum(found[i].base_score for i in held)
     assert ngram_model.text_scores(docs.limit(0), F.lit(False)).count() == 0
     assert ngram_model.text_scores(docs, F.lit(True)).where("n_known = 0").count() == len(texts)
+
+
+def test_pairs_seen_once_count(spark):
+    # Made up: every word is common, every pair of the first text occurs once.
+    r = random.Random(7)
+    words = [f"w{i}" for i in range(40)]
+    once = " ".join(r.sample(words, 40))
+    texts = [once] + [w for w in words for _ in range(5)] + [once, " ".join(sorted(words, key=lambda w: r.random()))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    found = {x.doc_id: x for x in ngram_model.text_scores(docs, F.col("doc_id") > 200).collect()}
+    known, shuffled = found[201], found[202]
+    assert known.base_score == pytest.approx(shuffled.base_score) and known.score > shuffled.score + 5
+    pairs = np.arange(1, 5001, dtype=np.uint64)
+    bits = ngram_model.count_filter(pairs, np.arange(1, 5001))
+    assert (ngram_model.levels(pairs, bits) == [int(n).bit_length() for n in pairs]).mean() > 0.999
+    assert (ngram_model.levels(pairs + np.uint64(10**6), bits) > 0).mean() < 0.001

@@ -1,181 +1,156 @@
-"""A bigram model in a log-frequency Bloom filter, and text scores under it.
-
-Word counts come from all training texts.  Words and bigrams that make up at
-least one in SHARE of the training tokens are the model's frequent part: there
-can be at most SHARE of either, however large the corpus, so both travel to
-every worker.  Bigram counts are held as powers of two above that least count:
-a bigram at level q is in the filter q times, and its level is read back by
-probing levels until one is absent.  Because the levels of all bigrams sum to
-at most SHARE, a filter of FILTER_BITS keeps 32 bits for each entry.
-
-All other words are looked up by a join with the full count table, so every
-word of every text gets its exact count.
+"""A bigram model in log-frequency Bloom filters, and text scores under it.
+
+Texts are read once, into parts of about TOGETHER tokens.  Each part sends its
+distinct words and bigrams, with their counts in training texts, to shards by
+hash; every one of them is counted, however rare.  A shard adds up the counts
+and answers each part.  Word counts are exact.  Bigram counts are held as
+powers of two in a Bloom filter sized from the shard's distinct bigrams: a
+bigram at level q is in the filter q times, and its level is read back by
+probing levels until one is absent.  There are as many shards as the corpus
+needs, and a part asks for a word or bigram once, so common ones load no shard.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.shingles import BASE, mix, word_hashes
+from wayfarer.llm.shingles import BASE, mix, sequences, word_hashes
 from wayfarer.llm.tables import stored
 
-SHARE = 1 << 22
-FILTER_BITS, PROBES = 1 << 27, 12
-#: Share of a bigram's observed mass that stays with it; the rest backs off.
-TRUST = 0.95
-#: Tokens that are scored in one go.
-TOGETHER = 1 << 18
+#: Filter bits for each entry, and those that an entry sets.
+ENTRY_BITS, PROBES = 32, 12
+#: Weight of a word's own share beside the counts of what follows the word before it.
+PRIOR = 50.0
+#: Tokens of a part, and tokens of the corpus for each shard.
+TOGETHER, SHARD = 1 << 19, 1 << 20
 #: Stands for the end of a text; a word's hash is this with chance 2**-64.
 END = np.array([0x5E17D0FE9D2C6A4B], np.uint64)
+WORDS, PAIRS = 0, 1
 
 
 def tokens(text: pa.Scalar) -> np.ndarray:
     return np.append(word_hashes(text.as_buffer().to_pybytes()) if text.is_valid else END[:0], END)
 
 
-def _counted(keys: list[np.ndarray], name: str) -> pa.RecordBatch:
-    key, n = np.unique(np.concatenate(keys), return_counts=True) if keys else (np.empty(0, np.int64),) * 2
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n.astype(np.int64))], [name, "n"])
+def _bits(pairs: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+    return mix(pairs * np.uint64(BASE) + np.uint64(level * PROBES + probe + 1)) % np.uint64(size)
 
 
-def _count_words(batches):
-    for batch in batches:
-        yield _counted([tokens(t) for t in batch.column("text")], "word")
-
-
-def places(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Index of each word among the sorted frequent ones, -1 for the others."""
-    at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-    return np.where(frequent[at] == words, at, -1) if len(frequent) else np.full(len(words), -1)
-
-
-def _pairs(at: np.ndarray) -> np.ndarray:
-    """The bigrams of frequent words, each packed into one number."""
-    both = np.flatnonzero((at[:-1] >= 0) & (at[1:] >= 0))
-    return at[both] << 32 | at[both + 1]
-
-
-def _count_pairs(frequent):
-    def run(batches):
-        for batch in batches:
-            yield _counted([_pairs(places(tokens(t), frequent.value["word"])) for t in batch.column("text")], "pair")
-    return run
-
-
-def _bits(pairs: np.ndarray, level: int, probe: int) -> np.ndarray:
-    return mix(pairs.astype(np.uint64) * np.uint64(BASE) + np.uint64(level * PROBES + probe + 1)) % np.uint64(FILTER_BITS)
-
-
-def _filter_words(batches):
-    """The filter's set bits as (64-bit slot, bits) for pairs with levels."""
-    for batch in batches:
-        pair, level = batch.column("pair").to_numpy(), batch.column("level").to_numpy()
-        bits = [_bits(pair[level >= q], q, p) for q in range(1, level.max(initial=0) + 1) for p in range(PROBES)]
-        bit = np.unique(np.concatenate(bits)) if bits else np.empty(0, np.uint64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array((bit >> np.uint64(6)).astype(np.int64)), pa.array((np.uint64(1) << (bit & np.uint64(63))).view(np.int64))],
-            ["slot", "bits"])
+def count_filter(pairs: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A filter that holds each pair once for every level of its count."""
+    level = np.frexp(n)[1]
+    size = 64 * (1 + ENTRY_BITS * int(level.sum()) // 64)
+    bits = np.zeros(size, bool)
+    for q in range(1, level.max(initial=0) + 1):
+        for p in range(PROBES):
+            bits[_bits(pairs[level >= q], q, p, size)] = True
+    return np.packbits(bits, bitorder="little")
 
 
 def levels(pairs: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """Quantised counts read back from the filter: 0 for an absent pair."""
+    """Levels read back from the filter: 0 for an absent pair, else a count of
+    at least 2 ** (level - 1) and less than twice that."""
     found, left, q = np.zeros(len(pairs), np.int64), np.arange(len(pairs)), 1
     while len(left):
         for p in range(PROBES):
-            bit = _bits(pairs[left], q, p)
-            left = left[(bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)) == 1]
+            bit = _bits(pairs[left], q, p, 8 * len(bits))
+            left = left[(bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & np.uint8(1)) == 1]
         found[left] = q
         q += 1
     return found
 
 
-def _together(texts):
-    """Tokens of consecutive texts, about TOGETHER at a time, with the place
-    where each text begins."""
-    words, starts, size = [], [], 0
-    for text in texts:
-        own = tokens(text)
-        words.append(own)
-        starts.append(size)
-        size += len(own)
-        if size >= TOGETHER:
-            yield np.concatenate(words), np.array(starts)
-            words, starts, size = [], [], 0
-    if words:
-        yield np.concatenate(words), np.array(starts)
-
-
-def _settled(word: np.ndarray, starts: np.ndarray, m: dict) -> list[pa.Array]:
-    """For each text its length, what the frequent part settles, and the other
-    words; no bigram reaches from one text into the next."""
-    at = places(word, m["word"])
-    head = at >= 0
-    count = m["count"][at[head]]
-    p, base = np.ones(len(word)), np.zeros(len(word))
-    p[head] = (count + 1) * m["seen"] / (m["n"] + m["v"])
-    base[head] = np.log10((count + 1) / (m["n"] + m["v"] + 1))
-    before = np.append(-1, at[:-1])
-    before[starts] = -1
-    p[before >= 0] *= m["back_off"][before[before >= 0]]
-    where = np.flatnonzero((before >= 0) & head)
-    pair = before[where] << 32 | at[where]
-    level = levels(pair, m["bits"])
-    pair, where, level = pair[level > 0], where[level > 0], level[level > 0]
-    p[where] += TRUST * m["least"] * 2.0 ** (level - 1) / m["count"][pair >> 32]
-    known = np.add.reduceat(head.astype(np.int64), starts)
-    length = np.diff(np.append(starts, len(word)))
-    ends = np.append(0, np.cumsum(length - known)).astype(np.int32)
-    return [pa.array(length.astype(np.int64)), pa.array(known), pa.array(np.add.reduceat(base, starts)),
-            pa.array(np.add.reduceat(np.log10(np.minimum(p, 1)), starts)),
-            pa.ListArray.from_arrays(pa.array(ends), pa.array(word[~head].view(np.int64)))]
-
-
-def _score(model):
-    names = ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rest"]
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values))
+
 
+def _parts(batches):
+    """Consecutive texts, about TOGETHER tokens at a time: their ids, sizes,
+    distinct words, and each token's place among these."""
+    n = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        texts, first, size = [], 0, 0
+        for i, text in enumerate(batch.column("text")):
+            texts.append(tokens(text))
+            size += len(texts[-1])
+            if size >= TOGETHER or i == batch.num_rows - 1:
+                words, at = np.unique(np.concatenate(texts), return_inverse=True)
+                own, one = batch.slice(first, len(texts)), lambda v: _lists(v, np.array([0, len(v)]))
+                whole = lambda c: pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), pa.concat_arrays([own.column(c)]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([n]), whole("doc_id"), whole("held_out"), one(np.array([len(t) for t in texts], np.int32)),
+                     one(words.view(np.int64)), one(at.astype(np.int32))], ["part", "doc_id", "held_out", "sizes", "words", "at"])
+                texts, first, size, n = [], i + 1, 0, n + 1
+
+
+def _read(part: dict) -> tuple[np.ndarray, ...]:
+    """(words, place of each token, first token of each text, whether each
+    token is held out, tokens with one after them, distinct pairs, place of
+    each pair) of a part."""
+    get = lambda c: part[c].values.to_numpy(zero_copy_only=False)
+    words, at, sizes = get("words").view(np.uint64), get("at"), get("sizes")
+    starts = np.cumsum(sizes) - sizes
+    followed = np.ones(len(at), bool)
+    followed[starts + sizes - 1] = False
+    followed = np.flatnonzero(followed)
+    pairs, place = np.unique(sequences(words[at], 2)[followed], return_inverse=True)
+    return words, at, starts, np.repeat(get("held_out").astype(bool), sizes), followed, pairs, place
+
+
+def _ask(shards: int):
     def run(batches):
         for batch in batches:
-            at = 0
-            for word, starts in _together(batch.column("text")):
-                ids = batch.slice(at, len(starts))
-                at += len(starts)
-                yield pa.RecordBatch.from_arrays([ids.column("doc_id"), ids.column("held_out"), *_settled(word, starts, model.value)], names)
+            for i in range(batch.num_rows):
+                words, at, _, held, followed, pairs, place = _read({c: batch.column(c)[i] for c in batch.schema.names})
+                for kind, keys, seen in ((WORDS, words, at[~held]), (PAIRS, pairs, place[~held[followed]])):
+                    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+                    ends = np.searchsorted(shard, np.arange(shards + 1))
+                    some = np.flatnonzero(np.diff(ends))
+                    ends = np.append(ends[some], len(keys))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(some), kind, np.int32)), pa.array(some), pa.array(np.repeat(batch.column("part")[i].as_py(), len(some))),
+                         _lists(keys.view(np.int64), ends), _lists(np.bincount(seen, minlength=len(keys)).astype(np.int32), ends)],
+                        ["kind", "shard", "part", "keys", "n"])
     return run
 
 
-def _columns(df: DataFrame, order: str) -> dict[str, np.ndarray]:
-    """A table of proven size as numpy columns, sorted by one of them."""
-    table = df.toArrow()
-    columns = {c: table.column(c).to_numpy() for c in table.column_names}
-    rank = np.argsort(columns[order])
-    return {c: v[rank] for c, v in columns.items()}
-
-
-def _fitted(train: DataFrame, counts: DataFrame, total: dict) -> dict:
-    """The model that goes to the workers; every part is bounded by SHARE."""
-    spark = train.sparkSession
-    least = max(2, -(-total["n"] // SHARE))
-    frequent = _columns(counts.where(F.col("n") >= least), "word")
-    word = frequent["word"].view(np.uint64)
-    rank = np.argsort(word)
-    word, count = word[rank], frequent["n"][rank].astype(np.float64)
-    vocabulary = spark.sparkContext.broadcast({"word": word})
-    pairs = (train.mapInArrow(_count_pairs(vocabulary), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least).withColumn("level", F.floor(F.log2(F.col("n") / least) + 1e-9).cast("long") + 1))
-    pairs = stored(pairs, "bigrams")
-    slots = pairs.mapInArrow(_filter_words, "slot long, bits long").groupBy("slot").agg(F.bit_or("bits").alias("bits"))
-    slot = _columns(slots, "slot")
-    bits = np.zeros(FILTER_BITS // 64, np.uint64)
-    bits[slot["slot"]] = slot["bits"].view(np.uint64)
-    kept = _columns(pairs.groupBy(F.shiftright("pair", 32).alias("first"))
-                    .agg(F.sum(least * F.pow(F.lit(2.0), F.col("level") - 1)).alias("mass")), "first")
-    back_off = np.ones(len(word))
-    back_off[kept["first"]] -= TRUST * np.minimum(kept["mass"] / count[kept["first"]], 1)
-    unseen = max(total["once"] or 0, 1) / (total["n"] + 1)
-    return total | {"word": word, "count": count, "bits": bits, "back_off": back_off, "least": least, "seen": 1 - min(unseen, 0.5)}
+def _answer(asked: pa.Table) -> pa.Table:
+    """For each part the counts of its words or the levels of its pairs; the
+    first row also has the shard's totals."""
+    flat = lambda c: np.concatenate([x.flatten().to_numpy() for x in asked.column(c).chunks])
+    keys = flat("keys").view(np.uint64)
+    ends = np.append(0, np.cumsum([len(k) for k in asked.column("keys")]))
+    distinct, place = np.unique(keys, return_inverse=True)
+    n = np.bincount(place, flat("n"), len(distinct)).astype(np.int64)
+    kind = asked.column("kind")[0].as_py()
+    values = n[place] if kind == WORDS else levels(keys, count_filter(distinct[n > 0], n[n > 0]))
+    first = lambda v: pa.array(np.append(v, np.zeros(len(ends) - 2)).astype(np.int64))
+    return pa.table([asked.column("kind"), asked.column("shard"), asked.column("part"), _lists(values, ends),
+                     first(n.sum()), first((n > 0).sum()), first((n == 1).sum())], ["kind", "shard", "part", "found", "n", "v", "once"])
+
+
+def _score(total: dict):
+    n, v = total["n"], total["v"]
+    seen = 1 - min(max(total["once"], 1) / (n + 1), 0.5)
+
+    def run(part: pa.Table, answers: pa.Table) -> pa.Table:
+        row = {c: part.column(c)[0] for c in part.column_names}
+        words, at, starts, _, followed, pairs, place = _read(row)
+        answers = answers.sort_by([("kind", "ascending"), ("shard", "ascending")])
+        found = np.concatenate([x.flatten().to_numpy() for x in answers.column("found").chunks])
+        count, level = found[:len(words)][at], found[len(words):][place]
+        p = np.where(count > 0, (count + 1) * seen / max(n + v, 1), 1 - seen)
+        before = count[followed]
+        p[followed + 1] = (np.where(level > 0, 2.0 ** (level - 1), 0) + PRIOR * p[followed + 1]) / (before + PRIOR)
+        add = lambda each: pa.array(np.add.reduceat(each, starts))
+        return pa.table([row["doc_id"].values, row["held_out"].values, pa.array(row["sizes"].values.cast(pa.int64())), add((count > 0).astype(np.int64)),
+                         pa.array(np.full(len(starts), n)), add(np.log10((count + 1) / (n + v + 1))), add(np.log10(np.minimum(p, 1)))],
+                        ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+    return run
 
 
 def text_scores(docs: DataFrame, held_out) -> DataFrame:
@@ -188,25 +163,17 @@ def text_scores(docs: DataFrame, held_out) -> DataFrame:
     doc_id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (the sum of log10((c + 1) / (N + V + 1)) over the
     tokens) and score.  In the model, an unseen word has the share that words
-    seen once have in training, and a seen one backs off from its bigram to
-    its add-one share.  A null or empty text is its end token alone; repeated
+    seen once have in training, and a seen one its add-one share; PRIOR times
+    that share joins the counts of what followed the word before.  A null or empty text is its end token alone; repeated
     rows are scored each.  Without training rows every word is unseen.
     """
-    spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
-    train = rows.where("not held_out").select("text")
-    counts = stored(train.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v"), F.count_if(F.col("n") == 1).alias("once")).first().asDict()
-    model = _fitted(train, counts, total)
-    n, v, seen = total["n"], total["v"], model["seen"]
-    scored = stored(rows.mapInArrow(_score(spark.sparkContext.broadcast(model)),
-                                    "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rest array<long>")
-                    .withColumn("row", F.monotonically_increasing_id()), "scored")
-    c = F.coalesce("n", F.lit(0))
-    share = F.when(c > 0, (c + 1) * seen / (n + v)).otherwise(1 - seen)
-    rest = (scored.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row")
-            .agg(F.count("n").alias("known"), F.sum(F.log10((c + 1) / (n + v + 1))).alias("base"), F.sum(F.log10(share)).alias("more")))
-    plus = lambda column, other: (F.col(column) + F.coalesce(other, F.lit(0))).alias(column)
-    return scored.drop("rest").join(rest, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", plus("n_known", "known"), F.lit(n).cast("long").alias("train_tokens"),
-        plus("base_score", "base"), plus("score", "more"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    parts = stored(rows.mapInArrow(_parts, f"part long, doc_id array<{id_type}>, held_out array<boolean>, sizes array<int>, words array<long>, at array<int>"), "parts")
+    size = parts.agg(F.sum(F.size("at"))).first()[0] or 0
+    asked = parts.mapInArrow(_ask(1 + size // SHARD), "kind int, shard long, part long, keys array<long>, n array<int>")
+    answers = stored(asked.groupBy("kind", "shard").applyInArrow(
+        _answer, "kind int, shard long, part long, found array<long>, n long, v long, once long"), "answers")
+    total = answers.where(F.col("kind") == WORDS).agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "v", "once"))).first().asDict()
+    return parts.groupBy("part").cogroup(answers.select("kind", "shard", "part", "found").groupBy("part")).applyInArrow(
+        _score(total), f"doc_id {id_type}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
