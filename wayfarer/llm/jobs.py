@@ -8,12 +8,13 @@ embeddings (vec_id, embedding) and conversations (conv_id, turn, role, text).
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.llm import (chat_format, decontamination, mixing, near_duplicates, ngram_model,
-                          pseudonyms, quality, token_counts, toxicity, vector_search)
+from wayfarer.llm import (chat_format, decontamination, filter_audit, line_rules, mixing, near_duplicates,
+                          ngram_model, pseudonyms, quality, token_counts, toxicity, vector_codes, vector_search)
 
 TOKEN_MODEL = "piece_bpe_32k.model"
 
@@ -77,3 +78,23 @@ def count_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None
 def score_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a model of six sevenths of them."""
     return ngram_model.text_scores(read(spark, folder, "documents"), fold(7) == 2)
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.filter_audit(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code of every vector, with its error."""
+    return vector_codes.vector_codes(read(spark, folder, "embeddings"))
+
+
+def judge_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and verdict of the quality rules for every document."""
+    return line_rules.line_rules(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def oracle_queries() -> dict[str, str]:
+    """Reference SQL (DuckDB dialect), by the name of its operator's module."""
+    return {p.stem: p.read_text() for p in sorted(Path(__file__).parent.glob("*.sql"))}

@@ -75,12 +75,13 @@ def _long_word_hash(word: bytes) -> np.ndarray:
     return h
 
 
-def word_hashes(data: bytes | None, prefix: int | None = None) -> np.ndarray:
+def word_hashes(data: bytes | None, prefix: int | None = None, lower: bool = True) -> np.ndarray:
     """The 64-bit hashes of a text's words, in order; none for null or blank.
-    With ``prefix``, the hashes of the words' first bytes."""
+    With ``prefix``, the hashes of the words' first bytes; without ``lower``,
+    capitals stay apart."""
     if not data:
         return np.empty(0, np.uint64)
-    data = data.lower()
+    data = data.lower() if lower else data
     if len(data) <= BLOCK:
         return _block_hashes(data, prefix)
     return np.concatenate([_block_hashes(b, prefix) if len(b) <= BLOCK else _long_word_hash(b.strip()[:prefix])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wayfarer.plans.storage import output_path
 
@@ -16,3 +17,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = output_path(df.sparkSession, f"llm/{name}", fresh=True)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: A key that holds over one in so many rows is looked up without a shuffle.
+HOT = 1000
+
+
+def with_groups(rows: DataFrame, key: str, groups: DataFrame) -> DataFrame:
+    """``rows`` with the columns of ``groups`` but n; null where the key has none.
+
+    ``groups`` has one row for each non-null key, with n, its number of rows.
+    Fewer than HOT keys can hold over one in HOT rows: these are broadcast, so
+    that no task gets all rows of a frequent key."""
+    frequent = F.broadcast(groups.where(F.col("n") * HOT > rows.count()).drop("n"))
+    rare = rows.join(frequent.select(key), key, "left_anti").join(groups.drop("n"), key, "left")
+    return rows.join(frequent, key).unionByName(rare)
