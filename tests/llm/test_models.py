@@ -36,6 +36,14 @@ def test_toxic_words_count_and_group_names_do_not(spark):
     assert {round(x.score, 6) for x in none.collect()} == {0.25}
 
 
+def test_swap_penalties_sum_over_all_swaps():
+    r = np.random.default_rng(1)
+    x, w = r.random((200, 6)) < 0.4, r.normal(size=6)
+    groups = [np.array([0, 2, 5]), np.array([1, 3])]
+    swaps = sum((w[b] - w[a]) ** 2 for row in x for g in groups for a in g for b in g if row[a] and not row[b])
+    assert w @ toxicity.swap_penalties(x, groups) @ w == pytest.approx(swaps)
+
+
 def test_swap_penalty_levels_group_weights():
     r = np.random.default_rng(0)
     y = r.integers(0, 2, 600)

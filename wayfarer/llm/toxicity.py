@@ -36,6 +36,7 @@ FEATURES, LEAST_RATIO = 768, 20.0
 #: Bytes of the beginnings.
 PREFIXES = (4, 5, 6)
 RIDGE, SWAP_PENALTY, STEPS = 0.02, 1.0, 30
+ROWS_AT_ONCE = 2048
 #: Everything in ASCII but letters parts words here, so "idiot!!" is "idiot".
 LETTERS = bytes(c if chr(c).isalpha() or c > 127 else 32 for c in range(256))
 
@@ -60,31 +61,37 @@ def _identity_columns(terms) -> list[np.ndarray]:
     return [np.concatenate([word_hashes(t.encode()) for t in group]).view(np.int64) for group in terms]
 
 
-def counterfactuals(x: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
-    """Feature changes that arise when a row's group name is swapped for each
-    other name of its kind; ``groups`` holds the names' columns."""
-    changes = []
+def swap_penalties(x: np.ndarray, groups: list[np.ndarray]) -> np.ndarray:
+    """The sum of squared score changes, as a quadratic form of the weights,
+    when every row's group name is swapped for each other name of its kind that
+    the row lacks; ``groups`` holds the names' columns.  A swap of a for b
+    changes the score by w[b] - w[a], so counts of rows are all it takes."""
+    form = np.zeros((x.shape[1], x.shape[1]))
     for group in groups:
-        for a in group:
-            rows = x[:, a] > 0
-            for b in group[group != a]:
-                change = np.zeros((int((rows & (x[:, b] == 0)).sum()), x.shape[1]))
-                change[:, a], change[:, b] = -1, 1
-                changes.append(change)
-    return np.concatenate(changes) if changes else np.zeros((0, x.shape[1]))
+        named = (x[:, group] > 0).astype(float)
+        swaps = named.T @ (1 - named)
+        swaps += swaps.T
+        form[np.ix_(group, group)] += np.diag(swaps.sum(axis=1)) - swaps
+    return form
 
 
 def fit_weights(x: np.ndarray, y: np.ndarray, groups: list[np.ndarray], swap_penalty: float = SWAP_PENALTY) -> np.ndarray:
     """Newton steps on log-loss + ridge + the mean squared score change under
-    swaps; the last weight is the intercept."""
-    x = np.column_stack([x, np.ones(len(x))])
-    swaps = counterfactuals(x, groups)
-    fixed = np.diag(np.append(np.full(x.shape[1] - 1, RIDGE), 1e-6)) * len(x) ** 0.5
-    fixed += swap_penalty * swaps.T @ swaps
-    w = np.zeros(x.shape[1])
+    swaps; the last weight is the intercept.  Rows are widened to doubles a
+    block at a time, so ``x`` may hold bytes and is never copied whole."""
+    rows, columns = x.shape
+    fixed = np.diag(np.append(np.full(columns, RIDGE), 1e-6)) * rows ** 0.5
+    fixed[:-1, :-1] += swap_penalty * swap_penalties(x, groups)
+    w = np.zeros(columns + 1)
     for _ in range(STEPS):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-9)[:, None]).T @ x + fixed, x.T @ (y - p) - fixed @ w)
+        slope, curve = -fixed @ w, fixed.copy()
+        for at in range(0, rows, ROWS_AT_ONCE):
+            part = x[at:at + ROWS_AT_ONCE]
+            part = np.column_stack([part, np.ones(len(part))])
+            p = 1 / (1 + np.exp(-np.clip(part @ w, -30, 30)))
+            slope += part.T @ (y[at:at + ROWS_AT_ONCE] - p)
+            curve += (part * (p * (1 - p) + 1e-9)[:, None]).T @ part
+        step = np.linalg.solve(curve, slope)
         w += step
         if np.abs(step).max() < 1e-8:
             break
@@ -119,9 +126,9 @@ def fit(docs: DataFrame, labels: DataFrame, terms=IDENTITY_TERMS) -> tuple[np.nd
     words = np.unique(np.concatenate([np.setdiff1d(found, begun), *groups]).astype(np.int64))
     chosen = F.array_intersect("words", F.lit(words.tolist()))
     rows = sets.select("toxic", chosen.alias("words")).toArrow()
-    x = np.zeros((rows.num_rows, len(words)), np.float32)
-    for i, own in enumerate(rows.column("words").to_pylist()):
-        x[i, np.searchsorted(words, own)] = 1
+    own = rows.column("words").combine_chunks()
+    x = np.zeros((rows.num_rows, len(words)), np.uint8)
+    x[np.repeat(np.arange(rows.num_rows), own.value_lengths().to_numpy()), np.searchsorted(words, own.flatten().to_numpy())] = 1
     return words, fit_weights(x, rows.column("toxic").to_numpy(), [np.searchsorted(words, g) for g in groups])
 
 
