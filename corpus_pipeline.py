@@ -32,13 +32,18 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def hide_personal_values(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    hidden = pseudonymised(docs)
-    n_chars = F.when(F.col("n_replaced") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return hidden.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).drop("n_replaced")
+    count = max(docs.columns, key=len) + "_"  # a name that no column has
+    hidden = pseudonymised(docs, count=count)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col(count) > 0, F.length("text")).otherwise(F.col("n_chars"))
+        hidden = hidden.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
+    return hidden.drop(count)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return mixed(docs, word_count(F.col("text")), F.col("source")).where("copies > 0").select("doc.*", "copies")
+    """The mix's documents with ``copies``, in place of any column of that name."""
+    mix = mixed(docs, word_count(F.col("text")), F.col("source")).where("copies > 0")
+    return mix.select(*[F.col(f"doc.`{c}`") for c in docs.columns if c != "copies"], "copies")
 
 
 STAGES = [

@@ -57,6 +57,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert len({pseudonyms.permute(f"{i:03}", pseudonyms.DIGITS, b"key") for i in range(1000)}) == 1000
 
 
+def test_pseudonyms_of_odd_digits_and_names(spark):
+    # Made-up values; the first has digits of another script.
+    texts = ["\u0661\u0662\u0663-\u0664\u0665-\u0666\u0667\u0668\u0669 \uff11", "on 1/5/2024", "on 01/05/2024", "1 2 3 4 5 6 7 8 9 0 " * 2000, None]
+    docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id long, text string, n_replaced string")
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymised(docs, b"key").collect()}
+    assert rows[0].text == texts[0] and rows[0].n_replaced == 0 and rows[4].text is None
+    day, month, _ = rows[1].text[3:].split("/")
+    assert rows[1].n_replaced == 1 and rows[2].text[3:].split("/")[:2] == [day.zfill(2), month.zfill(2)]
+    assert len(rows[3].text) == len(texts[3])
+    kept = corpus_pipeline.hide_personal_values(spark, docs, "").collect()
+    assert {r.n_replaced for r in kept} == {"own"}
+
+
 def test_cards_are_found_beside_other_numbers():
     # Made-up card numbers with a right check digit.
     for card in ("4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"):

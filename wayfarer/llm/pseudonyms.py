@@ -25,19 +25,19 @@ ROUNDS = 8
 DIGITS, HEX, NAME = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz0123456789"
 FIRST_DAY, DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049
 
-#: What may stand at a digit, a plus or an opening bracket.
+#: What may stand at a digit, a plus or an opening bracket.  Digits are ASCII ones here: others stay as they are.
 NUMBER = re.compile(r"""
-    (?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-  | (?P<date>(?<![\d/.-])(?:\d{4}-\d\d?-\d\d?|\d\d?[/.-]\d\d?[/.-]\d{4})(?![\d/-]))
-  | (?P<ssn>(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-]))
-  | (?P<phone>(?<![\w(+.-])(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])
-      |(?<!\w)\+(?!1\b)\d{1,3}(?:[ .-]?\(?\d{2,5}\)?){2,5}(?!\d))
+    (?P<ip>(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?[0-9]))
+  | (?P<date>(?<![0-9/.-])(?:[0-9]{4}-[0-9][0-9]?-[0-9][0-9]?|[0-9][0-9]?[/.-][0-9][0-9]?[/.-][0-9]{4})(?![0-9/-]))
+  | (?P<ssn>(?<![0-9-])[0-9]{3}-[0-9][0-9]-[0-9]{4}(?![0-9-]))
+  | (?P<phone>(?<![\w(+.-])(?:\+?1[ .-]?)?(?:\([0-9]{3}\)[ ]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])
+      |(?<!\w)\+(?!1\b)[0-9]{1,3}(?:[ .-]?\(?[0-9]{2,5}\)?){2,5}(?![0-9]))
 """, re.VERBOSE)
 #: 13 to 19 digits, maybe in groups, that may stand between other numbers; and the groups that cards have printed on them.
-CARD = re.compile(r"(?<![\d.])(?<!\D-)(?<!\A-)\d(?:[ -]?\d){12,18}")
-CARD_END = re.compile(r"(?<=\d)(?!\d|-(?!\d))")
-PRINTED = re.compile(r"(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))(?!\d|-(?!\d))")
-START, DIGIT_RUN = re.compile(r"[+(\d]"), re.compile(r"[+(]|\d+")
+CARD = re.compile(r"(?<![0-9.])(?<![^0-9]-)(?<!\A-)[0-9](?:[ -]?[0-9]){12,18}")
+CARD_END = re.compile(r"(?<=[0-9])(?![0-9]|-(?![0-9]))")
+PRINTED = re.compile(r"(?:[0-9]{13,19}|[0-9]{4}([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5}))(?![0-9]|-(?![0-9]))")
+START, DIGIT_RUN = re.compile(r"[+(0-9]"), re.compile(r"[+(]|[0-9]+")
 SECRET, LETTERS_BEFORE = re.compile(r"(?<![0-9A-Za-z])[0-9a-f]{32,}(?![0-9A-Za-z])"), re.compile(r"[a-f]*\Z")
 NAME_BEFORE, HOST = re.compile(r"[\w.+-]{1,64}\Z"), re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 
@@ -47,6 +47,20 @@ def _is_card(text: str) -> bool:
     return len(digits) > 12 and len(set(digits)) > 1 and digits[-1] == _check_digit(digits[:-1])
 
 
+def _checked_ends(text: str, start: int, stop: int) -> list[int]:
+    """Where 13 or more digits from ``start`` on end with a right check digit,
+    the longest first.  Both sums, with the last digit doubled or not, run on
+    from digit to digit."""
+    ends, plain, doubled, n = [], 0, 0, 0
+    for i in range(start, stop):
+        if text[i] in DIGITS:
+            d, n = int(text[i]), n + 1
+            plain, doubled = d + doubled, 2 * d - 9 * (d > 4) + plain
+            if n > 12 and plain % 10 == 0 and len(set(text[start:i + 1]) & set(DIGITS)) > 1:
+                ends.append(i + 1)
+    return ends[::-1]
+
+
 def _card_end(text: str, start: int) -> int:
     """Where the card number that begins at ``start`` ends; 0 if none does.
 
@@ -60,8 +74,8 @@ def _card_end(text: str, start: int) -> int:
     printed = PRINTED.match(text, start)
     if printed and _is_card(printed[0]):
         return printed.end()
-    for end in range(around.end(), start + 12, -1):
-        if CARD_END.match(text, end) and _is_card(text[start:end]):
+    for end in _checked_ends(text, start, around.end()):
+        if CARD_END.match(text, end):
             inner = (PRINTED.match(text, i) for i in range(start + 1, end) if text[i - 1] in " -")
             return 0 if any(m and _is_card(m[0]) for m in inner) else end
     return 0
@@ -150,7 +164,8 @@ def _date(text: str, key: bytes) -> str | None:
             return None
         new = datetime.date.fromordinal(FIRST_DAY + int(permute(f"{day:05}", DIGITS, key, lambda x: int(x) < DAYS)))
         values = dict(zip(order, (new.year, new.month, new.day)))
-        each = iter(f"{values[i]:0{4 if values[i] > 31 else 2}}" for i in range(3))
+        bare = any(len(p) == 1 for p in parts)
+        each = iter(f"{values[i]:0{4 if i == order[0] else 1 if bare else 2}}" for i in range(3))
         return re.sub(r"\d+", lambda _: next(each), text)
     return None
 
@@ -209,7 +224,7 @@ def _replacer(key: bytes):
 
 def pseudonymised(docs: DataFrame, key: bytes | None = None, count: str = "n_replaced") -> DataFrame:
     """``docs`` with every personal value in ``text`` replaced, and the number
-    replaced in a last column named ``count`` (which ``docs`` must not have).
+    replaced in a last column named ``count``, in place of any that has this name.
 
     Found are e-mail addresses, card numbers with a right check digit, phone
     and social security numbers, IP addresses, dates that exist, and hex keys
@@ -220,5 +235,5 @@ def pseudonymised(docs: DataFrame, key: bytes | None = None, count: str = "n_rep
     """
     set_key = docs.sparkSession.conf.get(KEY_SETTING, None)
     key = key or (set_key.encode() if set_key else secrets.token_bytes(32))
-    rows = docs.withColumn(count, F.lit(0).cast("long"))
+    rows = docs.drop(count).withColumn(count, F.lit(0).cast("long"))
     return rows.mapInArrow(_replacer(key), rows.schema)
