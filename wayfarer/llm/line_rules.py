@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from wayfarer.llm.shingles import SPACE, sequences, word_hashes
 from wayfarer.llm.tables import stored
 
-#: The model is fitted on at most so many stretches of so many lines, the least by a hash of their texts' ids.
-STRETCHES, STRETCH = 5_000, 32
+#: The model is fitted on at most so many labelled texts, the least by a hash of
+#: their ids, and of these on at most so many stretches of so many lines.
+LABELLED, STRETCHES, STRETCH = 20_000, 5_000, 32
 RIDGE, STEPS, RATE = 1e-3, 300, 0.05
 #: Texts are read together up to so many bytes; a longer one is read alone.
 TOGETHER = 1 << 20
@@ -203,7 +204,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray] | N
     """The field, learnt from the texts that ``labels`` (doc_id, quality 0 or 1)
     call good or bad; None unless there are both."""
     known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("int").alias("good"))
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(known, "doc_id")
+    known = stored(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED), "line-labels")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(known), "doc_id")
     found = texts.select("doc_id", "good", "text").mapInArrow(_stretches, "doc_id long, good int, line long, x array<float>")
     sample = stored(found.orderBy(F.xxhash64("doc_id", "line"), "doc_id", "line").limit(STRETCHES), "line-features").toArrow()
     good = sample.column("good").to_numpy()
