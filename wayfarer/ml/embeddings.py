@@ -8,9 +8,12 @@ is a plain column expression or a keyed join.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions import geo
@@ -20,24 +23,40 @@ from wayfarer.plans.storage import written
 from wayfarer.schemas import PROFILE_COLUMNS
 
 
-def add_mode_svd(df: DataFrame, text_col: str = "mode_text", k: int = 10,
-                 prefix: str = "svd_mode_") -> DataFrame:
-    """Adds ``{prefix}0..k-1``: each row's TF-IDF vector of ``text_col``
-    projected onto the top-k right singular vectors of the (uncentred)
-    row-by-term matrix.  Fitting reads the IDF table and the Gram matrix,
-    both bounded by the vocabulary; applying is an in-row expression."""
+@dataclass(frozen=True)
+class ModeSvd:
+    """What a projection of mode sequences needs: the terms' inverse document
+    frequencies and their loadings on each component (terms x components)."""
+
+    idf: dict[str, float]
+    terms: list[str]
+    components: np.ndarray
+
+
+def fit_mode_svd(df: DataFrame, text_col: str = "mode_text", k: int = 10) -> ModeSvd:
+    """The top-k right singular vectors of the (uncentred) matrix of TF-IDF
+    rows.  Fitting reads the IDF table and the Gram matrix, both bounded by the
+    vocabulary."""
     counted = text.with_term_counts(df, F.col(text_col), "_counts")
     idf = text.fit_idf(counted, "_counts")
     weighted = text.with_tfidf(counted, idf, "_counts", "_weights")
     terms, gram = D.sparse_gram(weighted.select(F.col("_weights").alias("weights")))
-    comps = D.top_components(gram, k)
-    return weighted.select("*", *D.sparse_projection("_weights", terms, comps, prefix)).drop(
+    return ModeSvd(idf, terms, D.top_components(gram, k))
+
+
+def with_mode_svd(df: DataFrame, fitted: ModeSvd, text_col: str = "mode_text", prefix: str = "svd_mode_") -> DataFrame:
+    """Adds ``{prefix}0..k-1``: each row's TF-IDF vector of ``text_col`` projected
+    onto the fitted components, all inside the row."""
+    counted = text.with_term_counts(df, F.col(text_col), "_counts")
+    weighted = text.with_tfidf(counted, fitted.idf, "_counts", "_weights")
+    return weighted.select("*", *D.sparse_projection("_weights", fitted.terms, fitted.components, prefix)).drop(
         "_counts", "_weights")
 
 
 def mode_svd(docs: DataFrame, k: int = 10, text_col: str = "mode_text") -> DataFrame:
     """sid and svd_mode_0..k-1 of each session's mode sequence."""
-    return add_mode_svd(docs.select("sid", text_col), text_col, k).drop(text_col)
+    docs = docs.select("sid", text_col)
+    return with_mode_svd(docs, fit_mode_svd(docs, text_col, k), text_col).drop(text_col)
 
 
 def fit_profile_svd(profiles: DataFrame, k: int = 20):
@@ -61,8 +80,14 @@ def profile_svd(sessions: DataFrame, profiles: DataFrame, k: int = 20) -> DataFr
 
 
 def coordinate_pca(sessions: DataFrame) -> DataFrame:
-    """Both ends projected on the two principal axes of all trip ends
-    (repeats kept, centred on their mean): {o,d}_coord_pca{0,1}."""
+    """sid and the columns of ``pca_columns``."""
+    return sessions.select("sid", *pca_columns(sessions))
+
+
+def pca_columns(sessions: DataFrame) -> list[Column]:
+    """{o,d}_coord_pca{0,1}, expressions over ``o`` and ``d``: both ends
+    projected on the two principal axes of all trip ends of ``sessions``
+    (repeats kept, centred on their mean)."""
     pool = sessions.select(F.explode(F.array("o", "d")).alias("p")).select(
         geo.longitude(F.col("p")).alias("x"), geo.latitude(F.col("p")).alias("y")).where(
         F.col("x").isNotNull() & F.col("y").isNotNull())
@@ -72,7 +97,7 @@ def coordinate_pca(sessions: DataFrame) -> DataFrame:
         x, y = geo.longitude(F.col(end)) - mx, geo.latitude(F.col(end)) - my
         for i in range(2):
             cols.append((x * float(axes[0, i]) + y * float(axes[1, i])).alias(f"{end}_coord_pca{i}"))
-    return sessions.select("sid", *cols)
+    return cols
 
 
 def coordinate_clusters(sessions: DataFrame, k: int = 50, seed: int = 2019) -> DataFrame:

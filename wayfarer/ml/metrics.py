@@ -75,6 +75,21 @@ def weighted_f1_value(pred: DataFrame, truth: str = "label", predicted: str = "p
     return float(weighted_f1(pred, truth, predicted).first()[0] or 0.0)
 
 
+def weighted_f1_by(pred: DataFrame, by: list[str], truth: str = "label", predicted: str = "prediction") -> DataFrame:
+    """``by``, n_rows, weighted_f1: the weighted F1 of every group of rows.
+
+    Rows are first counted by group, truth and prediction; each count then
+    speaks once for its true class and once for its predicted one, so all
+    groups are scored by one aggregation, without a join."""
+    n, hit = F.col("n"), F.col(truth).cast("int") == F.col(predicted).cast("int")
+    said = F.array(F.struct(F.col(truth).cast("int").alias("class"), n.alias("support"), n.alias("seen"), F.when(hit, 2 * n).otherwise(0).alias("twice_hit")),
+                   F.struct(F.col(predicted).cast("int").alias("class"), F.lit(0).cast("bigint").alias("support"), n.alias("seen"), F.lit(0).cast("bigint").alias("twice_hit")))
+    classes = (pred.groupBy(*by, truth, predicted).agg(F.count("*").alias("n")).select(*by, F.inline(said))
+               .groupBy(*by, "class").agg(*[F.sum(c).alias(c) for c in ("support", "seen", "twice_hit")]))
+    f1 = F.col("twice_hit") / F.col("seen")
+    return classes.groupBy(*by).agg(F.sum("support").alias("n_rows"), (F.sum(f1 * F.col("support")) / F.sum("support")).alias("weighted_f1"))
+
+
 def classification_report(pred: DataFrame, truth: str = "label", predicted: str = "prediction") -> DataFrame:
     """Precision, recall, F1 and support per class, then accuracy, macro and
     weighted averages."""

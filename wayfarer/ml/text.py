@@ -72,10 +72,11 @@ def map_literal(values: dict) -> Column:
 
 def with_tfidf(df: DataFrame, idf: dict[str, float], counts: str = "counts",
                out: str = "weights") -> DataFrame:
-    """Adds ``out``: array<struct<term, weight>>, L2-normalised per row."""
+    """Adds ``out``: array<struct<term, weight>>, L2-normalised per row.
+    Terms that ``idf`` lacks weigh nothing."""
     idf_map = map_literal(idf)
     raw = F.transform(counts, lambda c: F.struct(
-        c["term"].alias("term"), (c["count"] * F.element_at(idf_map, c["term"])).alias("weight")))
+        c["term"].alias("term"), (c["count"] * F.coalesce(F.element_at(idf_map, c["term"]), F.lit(0.0))).alias("weight")))
     staged = df.select("*", raw.alias("_raw"))
     r = F.col("_raw")
     norm = F.sqrt(F.aggregate(r, F.lit(0.0), lambda a, x: a + x["weight"] * x["weight"]))

@@ -52,11 +52,13 @@ def mode_means(plan_lists: DataFrame, modes=MODES) -> DataFrame:
     session's plans of mode m (nulls ignored; null when the mode is absent).
     Computed once in its own projection so the pair columns built on top of
     it reuse the means instead of re-deriving them per pair."""
-    cols = []
-    for short, field in MEASURES:
-        for m, c in zip(modes, _mode_means(F.col("plan_list"), field, modes)):
-            cols.append(c.alias(f"{short}_mean_mode_{m}"))
-    return plan_lists.select("sid", *cols)
+    return plan_lists.select("sid", *[c.alias(n) for n, c in mode_mean_columns(modes).items()])
+
+
+def mode_mean_columns(modes=MODES) -> dict[str, Column]:
+    """The columns of ``mode_means`` as expressions over ``plan_list``."""
+    return {f"{short}_mean_mode_{m}": c for short, field in MEASURES
+            for m, c in zip(modes, _mode_means(F.col("plan_list"), field, modes))}
 
 
 def mode_pair_columns(op: str, modes=MODES) -> list[Column]:

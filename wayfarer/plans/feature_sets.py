@@ -9,14 +9,21 @@ aggregated at their own grain and joined back, once per key.
 
 Anonymous sessions never enter a join on ``pid``: they take their user
 features as literals (0 sessions, zero profile) and are unioned back.
+
+Fitting and applying are apart.  ``fit_features`` learns everything that is not
+in the session's own row from one set of sessions; what it returns can be
+stored, loaded by another job and applied to sessions it has never seen.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfarer.functions import geo
 from wayfarer.functions import plans as P
 from wayfarer.ml import decomposition as D
 from wayfarer.ml import embeddings as E
@@ -27,6 +34,7 @@ from wayfarer.operators import session_features as SF
 from wayfarer.operators import sessions as S
 from wayfarer.operators import spatial
 from wayfarer.plans.storage import shared_dir
+from wayfarer.schemas import MODES
 from wayfarer.sources.tables import TripLogs
 
 KEYS = ["sid", "pid", "click_mode"]
@@ -75,10 +83,21 @@ def _row_features(level: str) -> tuple[dict[str, Column], dict[str, Column], lis
     if level == "f2a":
         geometry = SF.geometry_columns(c)
         second.update(geometry)
+        first.update(V.mode_mean_columns())
         order += list(geometry)
     return first, second, order
 
 
+def own_features(sessions: DataFrame, level: str, keys: tuple[str, ...], with_text: bool = False) -> DataFrame:
+    """``keys``, o, d and the features of ``level`` that a session's own row gives;
+    with ``mode_text``, its mode sequence, if asked for."""
+    first, second, order = _row_features(level)
+    text = [P.mode_text(F.col("plan_list")).alias("mode_text")] if with_text else []
+    step = sessions.select(*keys, "o", "d", *[c.alias(n) for n, c in first.items()], *text)
+    pairs = V.mode_pair_columns("ratio") if level == "f2a" else []
+    return step.select(*keys, "o", "d", *[F.col(n) if n in first else second[n].alias(n) for n in order], *["mode_text"][:len(text)], *pairs)
+
+
 def user_table(sessions: DataFrame, profiles: DataFrame, k: int = 20) -> DataFrame:
     """Per known user: session count, diversity and profile SVD."""
     counts = A.user_session_count(sessions).where(F.col("pid").isNotNull())
@@ -100,12 +119,88 @@ def _attach_users(base: DataFrame, users: DataFrame) -> DataFrame:
     return known.unionByName(anon)
 
 
-def _attach_points(base: DataFrame, sessions: DataFrame) -> DataFrame:
-    od = A.od_diversity(sessions, with_clicks=False)
+def place_table(sessions: DataFrame, keys: list[str], with_modes: bool) -> DataFrame:
+    """Per origin, destination or route (``keys``): distinct days, hours and
+    known users of its sessions and, with modes, how often each was offered;
+    null where no plan was.  Days and hours are bits of a mask, so that only the
+    users need a distinct count, and no row is multiplied for it."""
+    prefix, n_plans = "".join(keys), F.sum(F.size("plan_list"))
+    time, modes = SF.time_part_columns(), F.col("plan_list")["transport_mode"]
+    rows = sessions
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    counts = {f"_{m}": F.size(modes) - F.size(F.array_remove(modes, m)) for m in MODES} if with_modes else {}
+    rows = rows.select(*keys, "pid", "plan_list", *[F.call_function("shiftleft", F.lit(1).cast("bigint"), time[t]).alias(t) for t in ("day", "hour")],
+                       *[c.alias(n) for n, c in counts.items()])
+    bits = lambda mask: F.coalesce(F.bit_count(F.bit_or(mask)), F.lit(0)).cast("bigint")
+    return rows.groupBy(*keys).agg(
+        *[bits(t).alias(f"{prefix}_nunique_{t}") for t in ("day", "hour")], F.count_distinct("pid").alias(f"{prefix}_nunique_pid"),
+        *[F.when(n_plans > 0, F.sum(n)).alias(f"{prefix}_mode{n}_cnt") for n in counts])
+
+
+@dataclass(frozen=True)
+class FittedFeatures:
+    """What a feature table of ``level`` takes from elsewhere than the session's
+    own row: the projection of mode sequences, and tables by user, origin,
+    destination, route and time slot."""
+
+    level: str
+    modes: E.ModeSvd
+    tables: dict[str, DataFrame]
+
+    def apply(self, sessions: DataFrame) -> DataFrame:
+        """One row of features for each session (with ``plan_list``), in the
+        columns sid, pid, o, d, click_mode if given, and the features.  Users,
+        points and slots that the fit never saw give nulls."""
+        out = own_features(sessions, self.level, tuple(k for k in KEYS if k in sessions.columns), with_text=True)
+        out = _attach_users(E.with_mode_svd(out, self.modes).drop("mode_text"), self.tables["pid"])
+        for keys in ("o", "d", "o d", "hour weekday"):
+            if keys in self.tables:
+                out = out.join(self.tables[keys], keys.split(), "left")
+        # A trip end's own counts belong to its route, so they need both ends.
+        ends = [f"{e}_nunique_{m}" for e in ("o", "d") for m in ("day", "hour", "pid")]
+        return out.withColumns({c: F.when(F.col("o").isNotNull() & F.col("d").isNotNull(), F.col(c)) for c in ends})
+
+    def save(self, path: str) -> None:
+        """Store everything under ``path``, replacing what an earlier save left."""
+        spark = next(iter(self.tables.values())).sparkSession
+        row = (self.level, self.modes.idf, self.modes.terms, self.modes.components.tolist())
+        spark.createDataFrame([row], "level string, idf map<string,double>, terms array<string>, components array<array<double>>") \
+            .write.mode("overwrite").parquet(f"{path}/projection")
+        for keys, table in self.tables.items():
+            table.write.mode("overwrite").parquet(f"{path}/by_{keys.replace(' ', '_')}")
+
+
+def load_features(spark: SparkSession, path: str) -> FittedFeatures:
+    """What ``FittedFeatures.save`` has stored under ``path``."""
+    row = spark.read.parquet(f"{path}/projection").first()
+    keys = ["pid", "o", "d", "o d"] + (["hour weekday"] if row["level"] in ("f2", "f2a") else [])
+    components = np.array(row["components"]).reshape(len(row["terms"]), -1)
+    return FittedFeatures(row["level"], E.ModeSvd(row["idf"], row["terms"], components),
+                          {k: spark.read.parquet(f"{path}/by_{k.replace(' ', '_')}") for k in keys})
+
+
+def fit_features(sessions: DataFrame, profiles: DataFrame, level: str = "f2") -> FittedFeatures:
+    """Everything that a feature table of ``level`` learns from ``sessions``
+    (with ``plan_list``) and the users' profiles."""
+    wide = level in ("f2", "f2a")
     nodes = G.clustering_coefficient(sessions)
-    o = nodes.select(F.col("od").alias("o"), F.col("cluster").alias("o_cluster"))
-    d = nodes.select(F.col("od").alias("d"), F.col("cluster").alias("d_cluster"))
-    return base.join(od, ["o", "d"], "left").join(o, "o", "left").join(d, "d", "left")
+    tables = {"pid": user_table(sessions, profiles), "o d": place_table(sessions, ["o", "d"], wide)}
+    for end in ("o", "d"):
+        node = nodes.select(F.col("od").alias(end), F.col("cluster").alias(f"{end}_cluster"))
+        tables[end] = node.join(place_table(sessions, [end], wide), end, "left")
+    if wide:
+        tables["hour weekday"] = A.time_slot_diversity(sessions)
+    return FittedFeatures(level, E.fit_mode_svd(sessions.select(P.mode_text(F.col("plan_list")).alias("mode_text"))), tables)
+
+
+def level_features(columns: list[str], level: str) -> list[str]:
+    """Of the ``columns`` of an f2 table, those that ``level`` (base, f1 or f2)
+    has too."""
+    if level == "f2":
+        return columns
+    missing = set(_row_features("f2")[2]) - set(_row_features(level)[2])
+    return [c for c in columns if c not in missing and not c.startswith("weekday_hour_") and not re.fullmatch(r"(o|d|od)_mode_\d+_cnt", c)]
 
 
 def checkpointed_sessions(logs: TripLogs) -> DataFrame:
@@ -119,42 +214,18 @@ def checkpointed_sessions(logs: TripLogs) -> DataFrame:
 
 def feature_table(logs: TripLogs, level: str = "f2", extra: tuple[DataFrame, ...] = (),
                   sessions: DataFrame | None = None) -> DataFrame:
-    """Feature table of ``level`` in base, f1, f2, f2a.  One row per session
-    with sid, pid and click_mode (-1 for test sessions) plus features.
-    ``extra`` tables keyed by sid are left-joined as they are."""
+    """Feature table of ``level`` in base, f1, f2, f2a, fitted on the sessions
+    it describes.  One row per session with sid, pid and click_mode (-1 for test
+    sessions) plus features.  ``extra`` tables keyed by sid are left-joined as
+    they are."""
     sessions = sessions if sessions is not None else checkpointed_sessions(logs)
-    first, second, order = _row_features(level)
-    if level == "f2a":
-        pool = sessions.select(F.explode(F.array("o", "d")).alias("p")).select(
-            geo.longitude(F.col("p")).alias("x"), geo.latitude(F.col("p")).alias("y")).where(
-            F.col("x").isNotNull() & F.col("y").isNotNull())
-        (mx, my), axes = D.principal_axes_2d(pool, "x", "y")
-        for end in ("o", "d"):
-            x, y = F.col(f"{end}1") - mx, F.col(f"{end}2") - my
-            for i in range(2):
-                second[f"{end}_coord_pca{i}"] = x * float(axes[0, i]) + y * float(axes[1, i])
-                order.append(f"{end}_coord_pca{i}")
-    step = sessions.select(*KEYS, "o", "d", *[c.alias(n) for n, c in first.items()],
-                           P.mode_text(F.col("plan_list")).alias("mode_text"))
-    base = step.select(*KEYS, "o", "d", *[F.col(n) if n in first else second[n].alias(n) for n in order],
-                       "mode_text")
-    base = E.add_mode_svd(base).drop("mode_text")
-    if level == "f2a":
-        means = V.mode_means(sessions.select("sid", "plan_list"))
-        base = base.join(means.select("sid", *V.mode_pair_columns("ratio")), "sid", "left")
-    out = _attach_users(base, user_table(sessions, logs.profiles))
-    out = _attach_points(out, sessions)
-    if level in ("f2", "f2a"):
-        ctx = S.plan_context(sessions)
-        counts = V.od_mode_counts(sessions, ctx).drop("o", "d")
-        slots = A.time_slot_diversity(sessions)
-        out = (out.join(counts, "sid", "left")
-               .join(slots, ["hour", "weekday"], "left"))
+    out = fit_features(sessions, logs.profiles, level).apply(sessions)
     if level == "f2a":
-        out = out.join(E.coordinate_clusters(sessions), "sid", "left")
+        out = out.select("*", *E.pca_columns(sessions))
+        extra = (E.coordinate_clusters(sessions), *extra)
     for t in extra:
         out = out.join(t, "sid", "left")
-    return out.drop("o", "d")
+    return out.select(*KEYS, *[c for c in out.columns if c not in (*KEYS, "o", "d")])
 
 
 def feature_table_extended(logs: TripLogs, weather: DataFrame | None = None, city: str = "metro_a",

@@ -24,7 +24,7 @@ from wayfarer.operators import sessions as S
 from wayfarer.operators import spatial
 from wayfarer.plans.storage import written
 from wayfarer.sources import side_docs
-from wayfarer.sources.tables import read_table, read_trip_logs
+from wayfarer.sources.tables import read_stream, read_table, read_trip_logs
 
 CITY = "metro_a"
 # What the plan statistics are built from.
@@ -461,6 +461,34 @@ def cv_recommend(spark, root):
     return res["recommendations"]
 
 
+def compare_feature_sets(spark: SparkSession, root: str) -> DataFrame:
+    """How well the classifier does on feature sets base, f1 and f2, by fold."""
+    from wayfarer.plans import recommend as R
+    from wayfarer.plans.feature_sets import feature_table
+    from wayfarer.plans.storage import output_path
+    out = output_path(spark, "runs/feature_sets", fresh=True)
+    return R.compare_feature_sets(spark, feature_table(_logs(spark, root), "f2"), out, output_path(spark, "metrics_history"))
+
+
+def weekly_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well weekly refits would have done, week by week."""
+    from wayfarer.plans import backtest
+    logs = _logs(spark, root)
+    return backtest.weekly_backtest(S.session_plans(logs).where(~F.col("is_test")), logs.profiles)
+
+
+def recommend_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations for the test requests, read as a stream and scored by a
+    model that was fitted on the training sessions and stored."""
+    from wayfarer.plans.storage import output_path
+    from wayfarer.streaming import recommend as stream
+    out = output_path(spark, "streams/recommend", fresh=True)
+    stream.train(_logs(spark, root), f"{out}/model")
+    requests, plans = (read_stream(spark, root, name) for name in ("trip_queries_test", "trip_plans_test"))
+    stream.recommend(requests, plans, f"{out}/model", f"{out}/served").awaitTermination()
+    return stream.recommendations(spark, f"{out}/served")
+
+
 def out_of_fold_predict(spark, root):
     from wayfarer.ml import models as ML
     from wayfarer.ml.validation import stratified_folds as folds_of

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.ml import metrics as M
 from wayfarer.ml import models as ML
 from wayfarer.ml.validation import stratified_folds, tail_holdout
+from wayfarer.plans.feature_sets import level_features
 from wayfarer.sources import sinks
 
 # Seeds of the bagged run: the base seed plus fixed offsets.
@@ -78,6 +80,38 @@ def cv_recommend(spark: SparkSession, prepared: Prepared, out_dir: str, history_
             "models": models}
 
 
+def compare_feature_sets(spark: SparkSession, features: DataFrame, out_dir: str, history_path: str,
+                         levels: tuple[str, ...] = ("base", "f1", "f2"), k: int = 5, seed: int = BASE_SEED,
+                         make=None, when: datetime | None = None) -> DataFrame:
+    """Cross-validated scores of several feature sets over the same folds.
+
+    ``features`` is an f2 table; the narrower sets are columns of it, so it is
+    built and stored once.  Each set's out-of-fold probabilities are stored under
+    ``out_dir`` and its pooled score is appended to the run history.  One row for
+    each set and fold: feature_set, fold, n_sessions, weighted_f1, and the set's
+    mean_f1 over folds and pooled_f1 over all its predictions."""
+    make = make or (lambda i: ML.forest(seed=seed))
+    table = ML.materialize(features.where(F.col("click_mode") != -1), f"{out_dir}/features")
+    folds = ML.materialize(stratified_folds(table.select("sid", "click_mode"), "click_mode", "sid", k, seed), f"{out_dir}/folds")
+    table = table.join(folds, "sid")
+    names, scored = ML.feature_columns(table), []
+    for level in levels:
+        train = ML.assemble(table, level_features(names, level), "click_mode", ("sid", "fold"))
+        oof = ML.cross_predict(ML.materialize(train, f"{out_dir}/train_{level}"), k, make)
+        oof = ML.materialize(oof, f"{out_dir}/oof_probabilities_{level}")
+        scored.append(oof.select(F.lit(level).alias("feature_set"), "fold", "label", M.argmax_class(F.col("probability")).alias("prediction")))
+    scored = reduce(DataFrame.unionByName, scored)
+    by_fold, pooled = (M.weighted_f1_by(scored, by) for by in (["feature_set", "fold"], ["feature_set"]))
+    result = by_fold.join(pooled.select("feature_set", F.col("weighted_f1").alias("pooled_f1")), "feature_set").select(
+        "feature_set", "fold", F.col("n_rows").alias("n_sessions"), "weighted_f1",
+        F.avg("weighted_f1").over(Window.partitionBy("feature_set")).alias("mean_f1"), "pooled_f1")
+    result = ML.materialize(result, f"{out_dir}/comparison")
+    when = when or datetime.now(timezone.utc).replace(tzinfo=None)
+    for row in result.select("feature_set", "pooled_f1").distinct().orderBy("feature_set").collect():
+        sinks.append_metrics(spark, history_path, "forest", row["feature_set"], row["pooled_f1"], when)
+    return result
+
+
 def bagged_recommend(spark: SparkSession, prepared: Prepared, out_dir: str, make=None,
                      seeds: list[int] | None = None) -> DataFrame:
     """Mean of four full-data fits that differ only in seed."""

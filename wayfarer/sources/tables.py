@@ -41,6 +41,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(df, schema) if schema is not None else df
 
 
+def read_stream(spark: SparkSession, root: str, name: str, files_at_once: int | None = None) -> DataFrame:
+    """``{root}/{name}.parquet`` as a stream of files, conformed to its declared
+    schema; at most ``files_at_once`` new files make a batch."""
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if files_at_once:
+        reader = reader.option("maxFilesPerTrigger", files_at_once)
+    # As a pattern, since a stream takes a plain path for a folder, and this may be one file.
+    return conform(reader.parquet(f"{path[:-1]}[{path[-1]}]"), TABLE_SCHEMAS[name])
+
+
 @dataclass(frozen=True)
 class TripLogs:
     """The raw log tables of one data set, each a lazily evaluated DataFrame."""
