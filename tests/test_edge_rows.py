@@ -116,3 +116,15 @@ def test_attached_features_leave_out_columns_by_pattern(spark):
     got = aggregates.attach_features(base, table, ["pid"], "click$")
     assert set(got.columns) == {"sid", "pid", "n_days"}
     assert sorted((r.sid, r.n_days) for r in got.collect()) == [(1, 10), (2, None), (3, None)]
+
+
+def test_whole_arrays_are_plan_lists_whatever_they_hold(spark):
+    # Made-up texts: brackets inside a valid array, and things that are no array.
+    plan = '{"distance": 5, "price": "", "eta": "7", "transport_mode": 2'
+    texts = {f'[{plan}, "via": [1, 2]}}]': 1, f'[{plan}, "name": "a ] b ["}}, {plan}}}]': 2, " [ ] ": 0,
+             f"{plan}}}": None, f"[{plan}}}] x": None, f"[{plan}}}": None, "[1] [2]": None, "": None, "null": None, None: None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", plans.parse_plan_list(F.col("t")).alias("plans"), plans.is_plan_list(F.col("t")).alias("whole")).collect()
+    for r in rows:
+        assert (r.whole, len(r.plans)) == (texts[r.t] is not None, texts[r.t] or 0), r.t
+        assert all(tuple(p) == (5, None, 7, 2) for p in r.plans)

@@ -16,12 +16,18 @@ from wayfarer.schemas import MODES, PLAN_ELEMENT_JSON
 PLAN_FIELDS = ("distance", "price", "eta", "transport_mode")
 # Short names used in feature columns for the three plan measures.
 MEASURES = {"dist": "distance", "price": "price", "eta": "eta"}
-ONE_ARRAY = r"^\s*\[[^\[\]]*\]\s*$"
+
+
+def _whole_array(text: Column, element: str) -> Column:
+    """The elements of a text that is one JSON array, else null.  The text is
+    read as a field of an object: alone, a bare object would count as a list, and
+    text after the array would be overlooked."""
+    return F.from_json(F.concat(F.lit('{"list":'), text, F.lit("}")), f"list array<{element}>")["list"]
 
 
 def is_plan_list(text: Column) -> Column:
     """Whether a text is one whole JSON array, perhaps an empty one."""
-    return F.coalesce(text.rlike(ONE_ARRAY) & F.json_array_length(text).isNotNull(), F.lit(False))
+    return _whole_array(text, "string").isNotNull()
 
 
 def parse_plan_list(text: Column) -> Column:
@@ -32,7 +38,7 @@ def parse_plan_list(text: Column) -> Column:
     text first, so quoted numbers still count; a field that is missing or not
     an integer is null, and so is an empty price.
     """
-    raw = F.from_json(F.when(text.rlike(ONE_ARRAY), text), PLAN_ELEMENT_JSON)
+    raw = _whole_array(text, PLAN_ELEMENT_JSON)
     typed = F.transform(
         raw,
         lambda p: F.struct(
@@ -46,10 +52,6 @@ def parse_plan_list(text: Column) -> Column:
         "array<struct<distance:bigint,price:bigint,eta:bigint,transport_mode:int>>"))
 
 
-def plan_count(plans: Column) -> Column:
-    return F.size(plans)
-
-
 def measure_values(plans: Column, field: str) -> Column:
     """The field of every plan as doubles; a missing price counts as 0,
     other missing values are left out."""

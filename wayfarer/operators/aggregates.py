@@ -39,11 +39,6 @@ def sessions_with_plans(sessions: DataFrame) -> DataFrame:
     return with_time_keys(sessions.where(F.size("plan_list") > 0))
 
 
-def _attach(base: DataFrame, table: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Left-join ``table`` on ``keys``; rows with a null key get nulls."""
-    return base.join(table, keys, "left").select("sid", *cols)
-
-
 def attach_features(base: DataFrame, table: DataFrame, keys: list[str], leave_out: str | None = None) -> DataFrame:
     """``base`` with the columns of a keyed feature table, but for those whose
     names match the pattern ``leave_out``.  A key that the table lacks gives

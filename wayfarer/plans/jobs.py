@@ -511,20 +511,14 @@ def holdout_recommend(spark, root):
     return R.holdout_recommend(spark, prepared, out)["recommendations"]
 
 
-def early_stopping(spark, root, patience: int = 100):
+def early_stopping(spark: SparkSession, root: str, patience: int = 100) -> DataFrame:
     """Validation loss per boosting round on the time holdout, with the best
-    round under the given patience."""
-    from wayfarer.ml import models as ML
-    from wayfarer.ml.validation import tail_holdout as holdout
+    round under the given patience.  The test sessions' probabilities at that
+    round are stored beside the run's other tables."""
+    from wayfarer.plans import recommend as R
     prepared, out = _prepared(spark, root, "f2", "early_stopping")
-    n = prepared.labels.count() // 5
-    split = ML.materialize(holdout(prepared.labels, min(63388, n)).select("sid", "is_validation"),
-                           f"{out}/split")
-    data = prepared.train.join(split, "sid")
-    rounds, curve, _ = ML.boosted_one_vs_rest(data.where(~F.col("is_validation")),
-                                              data.where(F.col("is_validation")),
-                                              patience=patience)
-    rows = [(i + 1, float(v), i + 1 == rounds) for i, v in enumerate(curve)]
+    run = R.holdout_recommend(spark, prepared, out, patience=patience)
+    rows = [(i + 1, v, i + 1 == run["rounds"]) for i, v in enumerate(run["curve"])]
     return spark.createDataFrame(rows, "round int, validation_loss double, is_best boolean")
 
 

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayfarer.ml import boosting
 from wayfarer.ml import metrics as M
 from wayfarer.ml import models as ML
 from wayfarer.ml.validation import stratified_folds, tail_holdout
@@ -46,12 +47,6 @@ def prepare(features: DataFrame, sessions_time: DataFrame, out_dir: str) -> Prep
     return Prepared(train, test, labels, names)
 
 
-def majority_f1(labels: DataFrame, label: str = "label") -> float:
-    """Weighted F1 of always predicting the most frequent label."""
-    top = labels.groupBy(label).count().orderBy(F.col("count").desc(), F.col(label)).first()[0]
-    return M.weighted_f1_value(labels.select(label, F.lit(top).alias("prediction")), label)
-
-
 def cv_recommend(spark: SparkSession, prepared: Prepared, out_dir: str, history_path: str,
                  model_name: str = "forest", feature_name: str = "f2", k: int = 5, seed: int = BASE_SEED,
                  make=None, when: datetime | None = None) -> dict:
@@ -124,22 +119,28 @@ def bagged_recommend(spark: SparkSession, prepared: Prepared, out_dir: str, make
     return out
 
 
+def boosted_on_holdout(prepared: Prepared, out_dir: str, n: int = 63388, patience: int = 100, **boost):
+    """(rounds, validation loss by round, model at the best round, validation
+    rows) of boosted trees that stop early on the latest ``n`` training
+    sessions, or on a fifth of all if that is fewer."""
+    split = tail_holdout(prepared.labels, min(n, prepared.labels.count() // 5))
+    data = ML.materialize(prepared.train.join(split.select("sid", "is_validation"), "sid"), f"{out_dir}/split_rows")
+    model, losses = boosting.boost(data, f"{out_dir}/boosting", patience=patience, **boost)
+    rounds = ML.best_round(losses, patience)
+    return rounds, losses, model.first(rounds), data.where("is_validation")
+
+
 def holdout_recommend(spark: SparkSession, prepared: Prepared, out_dir: str, n: int = 63388,
                       patience: int = 100, **boost) -> dict:
     """Latest training sessions as validation, boosting with early stopping,
     a per-class report on validation and test recommendations."""
-    n = min(n, prepared.labels.count() // 5)
-    split = tail_holdout(prepared.labels, n)
-    split = ML.materialize(split.select("sid", "is_validation"), f"{out_dir}/split")
-    data = prepared.train.join(split, "sid")
-    fit, val = data.where(~F.col("is_validation")), data.where(F.col("is_validation"))
-    rounds, curve, models = ML.boosted_one_vs_rest(fit, val, patience=patience, **boost)
-    val_scores = ML.score_one_vs_rest(models, val, keep=("sid", "label"))
-    pred = val_scores.select(F.col("label").cast("int").alias("label"), M.argmax_class(F.col("probability")).cast("int").alias("prediction"))
+    rounds, losses, model, validation = boosted_on_holdout(prepared, out_dir, n, patience, **boost)
+    scores = boosting.predict(model, validation, ("sid", "label"))
+    pred = ML.materialize(scores.select(F.col("label").cast("int").alias("label"), M.argmax_class(F.col("probability")).alias("prediction")),
+                          f"{out_dir}/validation_predictions")
     report = M.classification_report(pred)
     report.write.mode("overwrite").parquet(f"{out_dir}/validation_report")
-    test_scores = ML.score_one_vs_rest(models, prepared.test)
-    rec = M.recommend_mode(test_scores)
-    sinks.write_recommendations(rec, f"{out_dir}/recommendations")
-    return {"recommendations": sinks.read_recommendations(spark, f"{out_dir}/recommendations"),
-            "rounds": rounds, "curve": curve, "report": report, "validation": pred}
+    test = ML.materialize(boosting.predict(model, prepared.test), f"{out_dir}/test_probabilities")
+    sinks.write_recommendations(M.recommend_mode(test), f"{out_dir}/recommendations")
+    return {"recommendations": sinks.read_recommendations(spark, f"{out_dir}/recommendations"), "test": test,
+            "rounds": rounds, "curve": losses, "report": report, "validation": pred}

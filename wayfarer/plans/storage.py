@@ -64,8 +64,3 @@ def data_mark(spark: SparkSession, paths: list[str]) -> str:
         status = fs.getFileStatus(p)
         said.append((str(status.getPath()), fs.getContentSummary(p).getLength(), status.getModificationTime()))
     return hashlib.sha256(repr(said).encode()).hexdigest()[:16]
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-

@@ -46,15 +46,4 @@ SIDE_DOCUMENTS = T.StructType([
 # One element of a plan list as written in the JSON text.  Fields are read as
 # text so that quoted numbers and empty prices survive parsing; they are cast
 # to integers afterwards.
-PLAN_ELEMENT_JSON = (
-    "array<struct<distance:string,price:string,eta:string,transport_mode:string>>"
-)
-
-PLAN_ROWS = T.StructType([
-    T.StructField("sid", T.LongType()),
-    T.StructField("planid", T.IntegerType()),
-    T.StructField("distance", T.LongType()),
-    T.StructField("price", T.LongType()),
-    T.StructField("eta", T.LongType()),
-    T.StructField("transport_mode", T.IntegerType()),
-])
+PLAN_ELEMENT_JSON = "struct<distance:string,price:string,eta:string,transport_mode:string>"
