@@ -40,6 +40,15 @@ def test_search_equals_brute_force(spark):
     assert found == expected
 
 
+def test_mixes_agree_however_the_table_is_cut(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    taken = []
+    for n in (2, 5):
+        mix = mixing.mixed(docs.repartition(n), F.col("size"), F.col("source"))
+        taken.append(sorted((x.doc_id, x.copies) for x in mix.select("doc.doc_id", "copies").collect()))
+    assert taken[0] == taken[1]
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     # Made-up personal values.
     card, date, phone = "4111 1111 1111 1111", "2024-02-29", "+1 (743) 555-3824"

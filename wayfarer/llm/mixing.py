@@ -85,10 +85,10 @@ def _made_up(rounded: DataFrame) -> DataFrame:
     A few documents of every length class stand ready to be taken once more or
     once less; from the longest down, each is used if that narrows the gap."""
     gap = rounded.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap"))
-    slot = F.pmod(F.xxhash64("row"), F.lit(SLOTS))
+    slot = F.pmod(F.xxhash64("mark"), F.lit(SLOTS))
     ready = rounded.where("size > 0").withColumn("slot", slot).groupBy("source", "length", "slot").agg(
-        F.min(F.when(F.col("copies") < CAP, F.struct("size", "row", F.lit(1).alias("change")))).alias("more"),
-        F.min(F.when(F.col("copies") > 0, F.struct("size", "row", F.lit(-1).alias("change")))).alias("less"))
+        F.min(F.when(F.col("copies") < CAP, F.struct("size", "mark", "row", F.lit(1).alias("change")))).alias("more"),
+        F.min(F.when(F.col("copies") > 0, F.struct("size", "mark", "row", F.lit(-1).alias("change")))).alias("less"))
     pool = ready.select("source", F.explode(F.array("more", "less")).alias("one")).where("one is not null")
     start = F.struct(F.col("gap").alias("gap"), F.expr("array_repeat(struct(0L as row, 0 as change), 0)").alias("used"))
 
@@ -112,15 +112,16 @@ def mixed(docs: DataFrame, size: Column, source: Column, weights: tuple[int, ...
     """
     row = docs.select(F.struct(*docs.columns).alias("doc"), size.alias("size"), source.alias("source"))
     length = F.length(F.bin("size"))
-    spread = (F.shiftrightunsigned(F.xxhash64("doc.doc_id", "size"), 11) / float(1 << 53)).alias("spread")
-    sized = stored(row.select("*", length.alias("length"), spread, F.monotonically_increasing_id().alias("row")), "sized")
+    mark = F.xxhash64("doc.doc_id", "size")
+    spread = (F.shiftrightunsigned(mark, 11) / float(1 << 53)).alias("spread")
+    sized = stored(row.select("*", length.alias("length"), mark.alias("mark"), spread, F.monotonically_increasing_id().alias("row")), "sized")
     cells = sized.groupBy("source", "length").agg(F.sum("size").alias("tokens"))
     targets = stored(cyclic_targets(cells.groupBy("source").agg(F.sum("tokens").alias("source_size")), weights), "targets")
     named = targets.withColumnRenamed("source", "of")
     cells = stored(cells.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "cells")
     rates = balanced_rates(cells).select(F.col("source").alias("of"), F.col("length").alias("long"), "source_size", "target", "rate")
     rounded = (sized.drop("doc").join(rates, F.col("source").eqNullSafe(F.col("of")) & (F.col("length") == F.col("long")))
-               .select("row", "source", "length", "size", "source_size", "target",
+               .select("row", "mark", "source", "length", "size", "source_size", "target",
                        F.least(F.floor(F.col("rate") + F.col("spread")), F.lit(CAP)).alias("copies")))
     rounded = stored(rounded, "rounded")
     final = rounded.join(stored(_made_up(rounded), "made-up"), "row", "left").select(
