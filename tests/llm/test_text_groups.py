@@ -70,7 +70,30 @@ def test_benchmark_items_are_found_in_long_texts(spark):
     docs, bench = spark.createDataFrame(docs, DOCS), spark.createDataFrame(
         [(k, " ".join(v)) for k, v in items.items()] + [(4, None)], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.shared, r.item_shingles) for r in contaminated_documents(docs, bench).collect()}
-    assert found == {(1, 1, 36, 36), (2, 2, 8, 8), (3, 1, 29, 36), (None, 2, 8, 8)}
+    assert found == {(1, 1, 36, 36), (2, 2, 8, 8), (3, 1, 29, 36), (None, 2, 8, 8), (6, 3, 1, 1)}
     clean = without_contaminated(docs, bench)
     assert clean.columns == docs.columns and sorted(r.doc_id for r in clean.collect()) == [4, 5, 6]
     assert without_contaminated(docs, bench.limit(0)).count() == 7
+
+
+def test_items_of_any_length_are_found_like_by_brute_force(spark):
+    # Made-up items of 1 to 50 words, and a question in a script without spaces.
+    r = random.Random(11)
+    items = [(n, " ".join(words(f"item{n}", n))) for n in (1, 2, 3, 4, 5, 6, 9, 20, 21, 50)] + [(100, "\u4eca\u5929\u5929\u6c14\u600e\u4e48\u6837"), (101, None), (102, "!?")]
+    docs = [(i, " ".join(words(f"pad{i}", 30) + [items[i % 11][1]] + words(f"end{i}", 30)), "x") for i in range(44)]
+    docs += [(50 + n, " ".join(w for w in items[n][1].split() if r.random() < 0.9), "x") for n in range(10)] + [(70, None, "x"), (71, "", "x")]
+    apart = lambda text: [w for w in "".join(f" {c} " if "\u4e00" <= c <= "\u9fff" else c for c in text or "").split() if w.isalnum()]
+    expected = set()
+    for doc, text, _ in docs:
+        for item, said in items:
+            w, own = apart(text), apart(said)
+            width = min(5, len(own))
+            runs = lambda v: {tuple(v[i:i + width]) for i in range(len(v) - width + 1)}
+            if own and len(runs(w) & runs(own)) * 100 >= 80 * len(runs(own)):
+                expected.add((doc, item, len(own) < 5))
+    table = spark.createDataFrame(docs, DOCS)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(x.doc_id, x.item_id, x.short_item) for x in contaminated_documents(table, benchmark).collect()}
+    assert found == expected and len(expected) >= 44
+    kept = {x.doc_id for x in without_contaminated(table, benchmark).collect()}
+    assert kept == {d[0] for d in docs} - {d for d, _, short in expected if not short}
