@@ -21,8 +21,9 @@ SKETCH = 16
 #: Sketch hits that make a candidate of a longer item; at a containment of
 #: 0.8, fewer than these of 16 come up once in half a million times.
 LEAST_HITS = 5
-#: Characters of scripts that don't part words by spaces.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: Characters of scripts that don't part words by spaces: Thai, Lao, Burmese, Khmer,
+#: Japanese and Chinese.  Ranges of code points, which are far faster to test than names of scripts.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def word_list(text: Column) -> Column:
