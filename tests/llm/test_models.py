@@ -121,3 +121,27 @@ def test_pairs_seen_once_count(spark):
     bits = ngram_model.count_filter(pairs, np.arange(1, 5001))
     assert (ngram_model.levels(pairs, bits) == [int(n).bit_length() for n in pairs]).mean() > 0.999
     assert (ngram_model.levels(pairs + np.uint64(10**6), bits) > 0).mean() < 0.001
+
+
+def test_scores_equal_quantised_counts_however_the_filters_travel(spark, monkeypatch):
+    r = random.Random(11)
+    texts = [" ".join(f"w{int(r.paretovariate(0.7)) % 300}" for _ in range(r.randrange(0, 200))) for _ in range(120)] + [None, "", "W1 w1 new w2"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    monkeypatch.setattr(ngram_model, "SHARD", 1 << 11)
+    sent, kept = ({x.doc_id: x.score for x in ngram_model.text_scores(docs, F.col("doc_id") >= 90, size).collect()} for size in (1 << 20, 0))
+    assert sent == kept and len(sent) == len(texts)
+    tokens = [(t or "").lower().split() + [None] for t in texts]
+    count = collections.Counter(w for t in tokens[:90] for w in t)
+    pairs = collections.Counter(p for t in tokens[:90] for p in zip(t, t[1:]))
+    n, v, once = sum(count.values()), len(count), sum(c == 1 for c in count.values())
+    unseen, near = max(once, 1) / (n + 1), 0
+    for i, t in enumerate(tokens):
+        score = 0.0
+        for j, w in enumerate(t):
+            p = (count[w] + 1) * (1 - unseen) / (n + v) if count[w] else unseen
+            if j:
+                level = pairs[t[j - 1], w].bit_length()
+                p = ((2 ** (level - 1) if level else 0) + ngram_model.PRIOR * p) / (count[t[j - 1]] + ngram_model.PRIOR)
+            score += math.log10(min(p, 1))
+        near += math.isclose(score, sent[i], abs_tol=1e-9)
+    assert near >= len(texts) - 5  # A filter may err on one pair in some thousands.
