@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.shingles import BASE, mix, sequences, word_hashes
-from wayfarer.llm.tables import stored
+from wayfarer.llm.tables import bucketed, stored
 
-#: Filter bits for each entry, and those that an entry sets.
-ENTRY_BITS, PROBES = 32, 12
+#: Filter bits for each entry, and those that an entry sets: one probe of 10,000 errs.
+ENTRY_BITS, PROBES = 20, 12
 #: Weight of a word's own share beside the counts of what follows the word before it.
 PRIOR = 50.0
 #: Tokens of a part, and tokens of the corpus for each shard.
@@ -235,7 +235,8 @@ def text_scores(docs: DataFrame, held_out, broadcast: int = BROADCAST) -> DataFr
     """
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("text").cast("binary").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    parts = stored(rows.mapInArrow(_parts, f"part long, doc_id array<{id_type}>, held_out array<boolean>, sizes array<int>, words array<long>, at array<int>"), "parts")
+    # In buckets, so that the counts come to the parts and not both to a third place.
+    parts = bucketed(rows.mapInArrow(_parts, f"part long, doc_id array<{id_type}>, held_out array<boolean>, sizes array<int>, words array<long>, at array<int>"), "parts", "part")
     size = parts.agg(F.sum(F.size("at"))).first()[0] or 0
     shards = 1 + size // SHARD
     counted = parts.mapInArrow(_count(shards), "kind int, shard long, part long, keys binary, n binary")

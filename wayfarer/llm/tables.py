@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As ``stored``, in as many buckets of ``key`` as shuffles have partitions:
+    grouping or joining by ``key`` then moves only the other side's rows."""
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    (df.write.format("parquet").option("path", output_path(spark, f"llm/{name}", fresh=True))
+     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).saveAsTable(table))
+    found = spark.table(table)
+    found.schema  # Resolved now, so that the catalog can forget the name; the files stay.
+    spark.sql(f"DROP TABLE {table}")
+    return found
+
+
 #: A key that holds over one in so many rows is looked up without a shuffle.
 HOT = 1000
 
