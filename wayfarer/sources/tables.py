@@ -29,6 +29,10 @@ TABLE_SCHEMAS = {
 }
 
 
+# The tables that the service logs, and its users' profiles.
+LOG_TABLES = ("trip_queries_train", "trip_queries_test", "trip_plans_train", "trip_plans_test", "trip_choices", "user_profiles")
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select the schema's columns from ``df``, cast to the declared types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
