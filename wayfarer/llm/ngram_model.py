@@ -30,8 +30,8 @@ ENTRY_BITS, PROBES = 20, 12
 PRIOR = 50.0
 #: Tokens of a part, and tokens of the corpus for each shard.
 TOGETHER, SHARD = 1 << 19, 1 << 20
-#: Filters of at most so many bytes in all are broadcast.
-BROADCAST = 1 << 26
+#: Filters of at most so many bytes in all are broadcast: what Spark by default allows a table.
+BROADCAST = 10 << 20
 #: Stands for the end of a text; a word's hash is this with chance 2**-64.
 END = np.array([0x5E17D0FE9D2C6A4B], np.uint64)
 WORDS, PAIRS = 0, 1
