@@ -40,6 +40,20 @@ def test_search_equals_brute_force(spark):
     assert found == expected
 
 
+def test_mix_meets_targets_with_repeated_rows(spark):
+    """Source a is one row 5,000 times; b and c have rows of their own."""
+    rows = [(1, "a", 7)] * 5000 + [(i, "b", 7) for i in range(10, 4010)] + [(i, "c", i % 90) for i in range(5000, 5900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, words long")
+    taken = []
+    for parts in (2, 5):
+        found = mixing.mixed(docs.repartition(parts), F.col("words"), F.col("source"))
+        taken.append(sorted((x.doc_id, x.copies) for x in found.select("doc.doc_id", "copies").collect()))
+        for x in found.groupBy("doc.source").agg(F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target")).collect():
+            assert abs(x.taken - x.target) <= 7, x
+    assert taken[0] == taken[1] and len(taken[0]) == len(rows)
+    assert {c for _, c in taken[0]} <= {0, 1, 2, 3}
+
+
 def test_mixes_agree_however_the_table_is_cut(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     taken = []

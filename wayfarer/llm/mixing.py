@@ -6,8 +6,9 @@ relative entropy over tokens, to taking everything once, while the mix keeps
 the corpus's profile of document lengths where it can.  The convex dual has a
 multiplier for each source and each length class; a document's rate is the
 exponential of the two, at most CAP.  Newton steps run on token sums by source
-and class.  Rates are then rounded to whole copies by a hash, and what the
-rounding leaves of a source's target is made up with single documents.
+and class.  Rates are then rounded to whole copies by a hash.  Where that misses
+a source's target, the documents closest to the next whole copy are rounded the
+other way, as many as it takes, and single documents make up for the rest.
 """
 
 from __future__ import annotations
@@ -22,8 +23,12 @@ CAP = 3
 STEPS_A_ROUND, ROUNDS, TOLERANCE = 4, 12, 1e-4
 #: How firmly the length profile is held against the sources' targets.
 PROFILE = 0.2
-#: Documents of each source, length class and direction that may make up for rounding.
+#: Classes of closeness to the next whole copy: they bring a source within one class of its target.
+CLASSES = 1024
+#: Single documents of each source, length class and direction that may then make up for the rest.
 SLOTS = 8
+#: Turns by this share of a circle spread any number of equal rows evenly.
+GOLDEN = (5 ** 0.5 - 1) / 2
 
 
 def word_count(text: Column) -> Column:
@@ -79,6 +84,38 @@ def balanced_rates(cells: DataFrame) -> DataFrame:
     return cells.withColumn("rate", rate)
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``nth``, the number of earlier rows of the same mark.
+
+    Rows are numbered inside their part of the table, after a count of each
+    part, so a row that makes up much of the table never meets in one task."""
+    rows = rows.withColumn("part", F.shiftright("row", 33))
+    every = Window.partitionBy("mark")
+    earlier = every.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    repeated = stored(rows.groupBy("mark", "part").agg(F.count("*").alias("n")).select(
+        "mark", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"), F.sum("n").over(every).alias("equal")).where("equal > 1"), "repeated")
+    within = F.row_number().over(Window.partitionBy("mark", "part").orderBy("row")) - 1
+    again = rows.join(repeated, ["mark", "part"]).withColumn("nth", F.col("before") + within).drop("before", "equal")
+    return rows.join(repeated, ["mark", "part"], "left_anti").withColumn("nth", F.lit(0).cast("long")).unionByName(again).drop("part")
+
+
+def _turned(rounded: DataFrame) -> DataFrame:
+    """``rounded`` with the rounding of its closest calls turned, class by class,
+    while that doesn't overshoot the source's target."""
+    gaps = rounded.groupBy("source").agg((F.first("target") - F.sum(F.col("copies") * F.col("size"))).alias("gap")).withColumnRenamed("source", "of")
+    more = F.col("gap") > 0
+    can = F.when(more, F.col("copies") < CAP).otherwise(F.col("copies") > 0)
+    near = F.floor(F.when(more, 1 - F.col("over")).otherwise(F.col("over")) * CLASSES)
+    calls = rounded.join(gaps, F.col("source").eqNullSafe(F.col("of"))).withColumn("near", F.when(can, near))
+    so_far = Window.partitionBy("of").orderBy("near")
+    last = (calls.where("near is not null").groupBy("of", "near").agg(F.sum("size").alias("tokens"), F.first("gap").alias("gap"))
+            .withColumn("moved", F.sum("tokens").over(so_far)).where("moved <= abs(gap)")
+            .groupBy("of").agg(F.max("near").alias("last")).withColumnRenamed("of", "by"))
+    change = F.when(F.col("near") <= F.col("last"), F.when(more, 1).otherwise(-1)).otherwise(0)
+    return calls.join(last, F.col("of").eqNullSafe(F.col("by")), "left").select(
+        *[c for c in rounded.columns if c not in ("copies", "over")], (F.col("copies") + change).alias("copies"))
+
+
 def _made_up(rounded: DataFrame) -> DataFrame:
     """(row, change) that bring each source's copies close to its target.
 
@@ -107,23 +144,24 @@ def mixed(docs: DataFrame, size: Column, source: Column, weights: tuple[int, ...
     is the row itself as a struct.
 
     A null source is a source of its own.  Documents of size 0 add nothing and
-    may be taken or not.  Repeated rows are mixed each for itself.  The result
+    may be taken or not.  Repeated rows share their copies evenly.  The result
     depends on the rows alone, so runs agree.
     """
     row = docs.select(F.struct(*docs.columns).alias("doc"), size.alias("size"), source.alias("source"))
     length = F.length(F.bin("size"))
-    mark = F.xxhash64("doc.doc_id", "size")
-    spread = (F.shiftrightunsigned(mark, 11) / float(1 << 53)).alias("spread")
-    sized = stored(row.select("*", length.alias("length"), mark.alias("mark"), spread, F.monotonically_increasing_id().alias("row")), "sized")
+    mark = F.xxhash64("doc.doc_id", "size", "source")
+    sized = stored(row.select("*", length.alias("length"), mark.alias("mark"), F.monotonically_increasing_id().alias("row")), "sized")
     cells = sized.groupBy("source", "length").agg(F.sum("size").alias("tokens"))
     targets = stored(cyclic_targets(cells.groupBy("source").agg(F.sum("tokens").alias("source_size")), weights), "targets")
     named = targets.withColumnRenamed("source", "of")
     cells = stored(cells.join(named, F.col("source").eqNullSafe(F.col("of"))).drop("of"), "cells")
     rates = balanced_rates(cells).select(F.col("source").alias("of"), F.col("length").alias("long"), "source_size", "target", "rate")
-    rounded = (sized.drop("doc").join(rates, F.col("source").eqNullSafe(F.col("of")) & (F.col("length") == F.col("long")))
+    spread = (F.shiftrightunsigned("mark", 11) / float(1 << 53) + F.col("nth") * GOLDEN) % 1
+    rounded = (_numbered(sized.drop("doc")).join(rates, F.col("source").eqNullSafe(F.col("of")) & (F.col("length") == F.col("long")))
+               .withColumn("exact", F.col("rate") + spread)
                .select("row", "mark", "source", "length", "size", "source_size", "target",
-                       F.least(F.floor(F.col("rate") + F.col("spread")), F.lit(CAP)).alias("copies")))
-    rounded = stored(rounded, "rounded")
+                       F.least(F.floor("exact"), F.lit(CAP)).alias("copies"), (F.col("exact") % 1).alias("over")))
+    rounded = stored(_turned(stored(rounded, "rounded")), "turned")
     final = rounded.join(stored(_made_up(rounded), "made-up"), "row", "left").select(
         "row", "source_size", "target", (F.col("copies") + F.coalesce("change", F.lit(0))).cast("int").alias("copies"))
     return sized.select("row", "doc", "size").join(final, "row").drop("row")
