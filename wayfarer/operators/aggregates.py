@@ -41,12 +41,14 @@ def sessions_with_plans(sessions: DataFrame) -> DataFrame:
 
 def attach_features(base: DataFrame, table: DataFrame, keys: list[str], leave_out: str | None = None) -> DataFrame:
     """``base`` with the columns of a keyed feature table, but for those whose
-    names match the pattern ``leave_out``.  A key that the table lacks gives
-    nulls; rows with a null key get theirs without a join, since anonymous
-    requests would all meet in one task."""
-    kept = [c for c in table.columns if c in keys or not (leave_out and re.search(leave_out, c))]
-    found = base.where(_not_null(*keys)).join(table.select(*kept), keys, "left")
-    return found.unionByName(base.where(~_not_null(*keys)), allowMissingColumns=True)
+    names match the pattern ``leave_out``.  A key that the table lacks, or that
+    is null, gives nulls.  The rows meet by a hash of the key, and those with a
+    null key, which match nothing, lie spread by a hash of the whole row:
+    anonymous requests would otherwise all meet in one task."""
+    added = [c for c in table.columns if c not in keys and not (leave_out and re.search(leave_out, c))]
+    spread = F.when(_not_null(*keys), F.xxhash64(*keys)).otherwise(F.xxhash64(*base.columns))
+    keyed = table.select(*keys, *added, F.xxhash64(*keys).alias("_slot"))
+    return base.withColumn("_slot", spread).join(keyed, [*keys, "_slot"], "left").select(*base.columns, *added)
 
 
 def user_session_count(sessions: DataFrame) -> DataFrame:

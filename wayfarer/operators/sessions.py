@@ -8,7 +8,7 @@ by ``sid``, so the joins that follow line up without another exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.plans import parse_plan_list
@@ -69,10 +69,10 @@ def session_plans(logs: TripLogs) -> DataFrame:
     return with_plan_list(build_sessions(logs))
 
 
-def _explode(df: DataFrame, keep: list[str]) -> DataFrame:
+def _explode(df: DataFrame, plans: Column, keep: list[str]) -> DataFrame:
     # The outer form with an explicit null filter: plain posexplode would make
     # the optimizer add a size() filter that parses the JSON a second time.
-    return (df.select(*keep, F.posexplode_outer(parse_plan_list(F.col("plans"))).alias("planid", "p"))
+    return (df.select(*keep, F.posexplode_outer(plans).alias("planid", "p"))
             .where(F.col("planid").isNotNull())
             .select(*keep[:1], F.col("planid").cast("int").alias("planid"),
                     F.col("p.distance").alias("distance"), F.col("p.price").alias("price"),
@@ -84,7 +84,7 @@ def explode_plans(logs: TripLogs) -> DataFrame:
     """One row per offered plan: sid, planid (display rank from 0), distance,
     price, eta, transport_mode.  Sessions with no parsable plans give no rows;
     plan lists without a request are kept."""
-    return _explode(distinct_plan_lists(logs), ["sid"])
+    return _explode(distinct_plan_lists(logs), parse_plan_list(F.col("plans")), ["sid"])
 
 
 def plan_context(sessions: DataFrame) -> DataFrame:
@@ -94,12 +94,12 @@ def plan_context(sessions: DataFrame) -> DataFrame:
     lists without a request never enter it and sessions without plans give
     no rows.  Longer lists weigh more in aggregates over these rows.
     """
-    return _explode(sessions, ["sid", "pid", "o", "d", "req_time"])
+    return _explode(sessions, F.col("plan_list"), ["sid", "pid", "o", "d", "req_time"])
 
 
 def labelled_plan_context(sessions: DataFrame) -> DataFrame:
     """Plan rows with pid, o, d, req_time and the session's label."""
-    return _explode(sessions, ["sid", "pid", "o", "d", "req_time", "click_mode"])
+    return _explode(sessions, F.col("plan_list"), ["sid", "pid", "o", "d", "req_time", "click_mode"])
 
 
 def filter_cohort(ctx: DataFrame, labelled: bool = True, known_user: bool = True,

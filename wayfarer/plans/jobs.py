@@ -47,8 +47,16 @@ def _plan_lists(spark, root) -> DataFrame:
     return S.with_plan_list(S.distinct_plan_lists(_logs(spark, root)))
 
 
+def _stored_plan_lists(spark, root) -> DataFrame:
+    """Parsed once here: a filter on a list's size would parse it again."""
+    return written(_plan_lists(spark, root).select("sid", "plan_list"), "plan_lists")
+
+
 def _context(spark, root):
-    sp = _session_plans(spark, root)
+    """Sessions with their plan lists, stored, and their plan rows.  Jobs that
+    aggregate either and join it back would otherwise repeat the deduplication,
+    the joins and the JSON parsing for every branch."""
+    sp = written(_session_plans(spark, root).drop("plans"), "session_plans")
     return sp, S.plan_context(sp)
 
 
@@ -65,7 +73,7 @@ def explode_plan_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def plan_context(spark: SparkSession, root: str) -> DataFrame:
-    return _context(spark, root)[1]
+    return S.plan_context(_session_plans(spark, root))
 
 
 def filter_cohort(spark: SparkSession, root: str) -> DataFrame:
@@ -218,27 +226,29 @@ def user_diversity(spark, root):
 
 
 def od_diversity(spark, root):
-    return A.od_diversity(S.build_sessions(_logs(spark, root)))
+    labelled = S.build_sessions(_logs(spark, root)).select("sid", "pid", "req_time", "o", "d", "click_mode")
+    return A.od_diversity(written(labelled, "labelled_requests"))
 
 
 def time_slot_diversity(spark, root):
     return A.time_slot_diversity(_queries(spark, root))
 
 
-def attach_features(spark: SparkSession, root: str, leave_out: str = "click$") -> DataFrame:
-    """Each session with the features of its user, route and time slot, but
-    for columns named like ``leave_out``, which count labels."""
-    out = A.with_time_keys(_queries(spark, root)).select("sid", "pid", "o", "d", "hour", "weekday")
-    keys = {"pid": user_diversity, "o d": od_diversity, "hour weekday": time_slot_diversity}
-    for key, table in keys.items():
-        out = A.attach_features(out, table(spark, root), key.split(), leave_out)
+def attach_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each session with the features of its user, route and time slot; none
+    of them counts labels."""
+    requests = written(_queries(spark, root), "requests")
+    out = A.with_time_keys(requests).select("sid", "pid", "o", "d", "hour", "weekday")
+    out = A.attach_features(out, A.user_diversity(requests), ["pid"])
+    out = A.attach_features(out, A.od_diversity(requests, with_clicks=False), ["o", "d"])
+    out = A.attach_features(out, A.time_slot_diversity(requests), ["hour", "weekday"])
     return out.drop("pid", "o", "d", "hour", "weekday")
 
 
 def prior_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Earlier choices of each offered plan's mode by its user and on its route."""
     clicks = click_history.training_clicks(_queries(spark, root), _logs(spark, root).choices)
-    return click_history.prior_clicks(_context(spark, root)[1], clicks)
+    return click_history.prior_clicks(written(plan_context(spark, root), "plan_context"), written(clicks, "clicks"))
 
 
 def od_mode_counts(spark, root):
@@ -335,15 +345,15 @@ def endpoint_peak_hours(spark, root):
 
 
 def mode_pair_ratios(spark, root):
-    return V.mode_pair_ratios(_plan_lists(spark, root))
+    return V.mode_pair_ratios(_stored_plan_lists(spark, root))
 
 
 def mode_pair_differences(spark, root):
-    return V.mode_pair_differences(_plan_lists(spark, root))
+    return V.mode_pair_differences(_stored_plan_lists(spark, root))
 
 
 def rank_pair_features(spark, root):
-    return V.rank_pair_features(_plan_lists(spark, root))
+    return V.rank_pair_features(_stored_plan_lists(spark, root))
 
 
 # Fitted features ---------------------------------------------------------
