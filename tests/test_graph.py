@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from wayfarer.operators import graph as G
+from wayfarer.plans import jobs
 
 
 @pytest.mark.parametrize("task_edges", [10**6, 150])
@@ -21,3 +22,8 @@ def test_triangles_equal_matrix_products(spark, task_edges):
 def test_a_trip_graph_without_edges_has_points(spark):
     rows = spark.createDataFrame([(1, "a", "a"), (2, "b", None)], "sid long, o string, d string")
     assert {tuple(x) for x in G.clustering_coefficient(rows).collect()} == {("a", 0.0), ("b", 0.0)}
+
+
+def test_sessions_read_points_from_a_stored_table(spark, sf0001):
+    plan = jobs.attach_node_features(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Deduplicate" not in plan
