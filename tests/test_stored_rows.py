@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from wayfarer.ml import metrics
+from wayfarer.ml import metrics, models
+from wayfarer.plans import recommend
 
 
 def test_thresholds_make_their_rows_once(spark):
@@ -15,3 +16,11 @@ def test_thresholds_make_their_rows_once(spark):
 
     rows = spark.range(50).select(label("id").alias("label"), F.array_repeat(F.lit(1 / 12), 12).alias("probability"))
     assert len(metrics.search_thresholds(rows)) == 12 and made.value == 50
+
+
+def test_folds_need_no_join_of_the_features(spark, tmp_path):
+    rows = recommend.with_folds(spark.range(60).selectExpr("id AS sid", "IF(id < 50, id % 2, -1)::int AS click_mode", "timestamp_ntz'2024-01-01' AS req_time"))
+    prepared = recommend.prepare(rows.withColumn("x", F.col("sid") % 7), str(tmp_path))
+    oof, _, _ = models.out_of_fold_predict(prepared.train, lambda i: models.forest(num_trees=1, max_depth=1))
+    assert prepared.features == ["x"] and oof.count() == 50 and prepared.test.count() == 10
+    assert "Join" not in oof._jdf.queryExecution().optimizedPlan().toString()
