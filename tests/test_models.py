@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.compare import duck
+from wayfarer.ml import models
 from wayfarer.plans import jobs
 
 SQL = jobs.oracle_queries()
@@ -52,3 +53,12 @@ def test_rank_importances_are_descending(spark, sf0001):
     assert imp["feature"].is_unique and len(imp) > 100
     assert (np.diff(imp["importance"].to_numpy()) <= 0).all()
     assert imp["importance"].sum() == pytest.approx(1.0)
+
+
+def test_a_fit_reads_rows_in_no_more_tasks_than_run_at_once(spark):
+    class Tasks:
+        fit = staticmethod(lambda rows: rows.rdd.getNumPartitions())
+
+    cores = spark.sparkContext.defaultParallelism
+    assert models.fit(Tasks, spark.range(0, 1000, numPartitions=10 * cores)) == cores
+    assert models.fit(Tasks, spark.range(0, 1000, numPartitions=1)) == 1
