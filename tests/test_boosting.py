@@ -73,6 +73,6 @@ def test_holdout_run_beats_the_most_frequent_label(spark, sf0001):
     assert run["rounds"] == int(np.argmin(run["curve"])) + 1 and len(run["curve"]) == run["rounds"] + 3
     rows = run["validation"].toPandas()
     truth, pred = rows["label"].to_numpy(), rows["prediction"].to_numpy()
-    assert len(rows) == prepared.labels.count() // 5
+    assert len(rows) == prepared.train.count() // 5
     assert _weighted_f1(truth, pred) > _weighted_f1(truth, np.full_like(truth, np.bincount(truth).argmax()))
     assert run["recommendations"].select("sid").distinct().count() == run["recommendations"].count() == prepared.test.count()
