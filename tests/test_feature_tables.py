@@ -1,6 +1,8 @@
 """The feature tables assemble many features in one pass; every column they
 share with a separately checked job must hold that job's values."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -85,3 +87,10 @@ def _joined_columns(plan) -> int:
 def test_rows_are_joined_while_narrow(spark, sf0001, level):
     table = getattr(jobs, f"feature_table_{level}")(spark, sf0001)
     assert 0 < _joined_columns(table._jdf.queryExecution().optimizedPlan()) < 0.75 * len(table.columns)
+
+
+def test_widest_table_joins_nothing_by_session(spark, sf0001):
+    table = jobs.feature_table_f2a(spark, sf0001)
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join " in plan and not re.search(r"Join .*\bsid#", plan)
+    assert table.columns[-6:] == ["o_coord_cluster", "d_coord_cluster", *[f"{e}_coord_pca{i}" for e in "od" for i in (0, 1)]]
