@@ -58,6 +58,20 @@ def test_a_stopped_fit_goes_on_as_if_it_had_not(rows, tmp_path, monkeypatch):
     assert loss == pytest.approx(losses[-1])
 
 
+def test_only_the_latest_margins_are_kept(rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(boosting, "STRETCH", 2)
+    boosting.boost(rows, str(tmp_path / "fit"), most=7, classes=3)
+    assert sorted(p.name for p in (tmp_path / "fit/margins").iterdir()) == ["0", "3"]
+
+
+def test_right_children_hold_what_their_parents_have_more():
+    nodes = np.random.default_rng(3).random((2, 3, 4, 5, boosting.BINS))
+    nodes[:, :, 1::2, :, 7] = 0  # no row of a right child in this bin
+    found = boosting._with_right(nodes[:, :, 0::2], nodes[:, :, 0::2] + nodes[:, :, 1::2])
+    np.testing.assert_allclose(found, nodes, atol=1e-12)
+    assert (found[:, :, 1::2, :, 7] == 0).all()
+
+
 def test_many_tasks_sums_meet_first(rows, tmp_path, monkeypatch):
     alone, _ = boosting.boost(rows, str(tmp_path / "few"), most=2, classes=3)
     monkeypatch.setattr(boosting, "TASK_ROWS", 200)
