@@ -1,9 +1,12 @@
-"""Rows that several passes read are made once."""
+"""Rows that several passes read are made once, and what made them leaves the disk."""
+
+import time
 
 from pyspark.sql import functions as F
 
 from wayfarer.ml import metrics, models
 from wayfarer.plans import recommend
+from wayfarer.plans.storage import CLEANUP_KEY, written, written_by
 
 
 def test_thresholds_make_their_rows_once(spark):
@@ -24,3 +27,31 @@ def test_folds_need_no_join_of_the_features(spark, tmp_path):
     oof, _, _ = models.out_of_fold_predict(prepared.train, lambda i: models.forest(num_trees=1, max_depth=1))
     assert prepared.features == ["x"] and oof.count() == 50 and prepared.test.count() == 10
     assert "Join" not in oof._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _shuffle_files(spark) -> set[str]:
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString(" ").split()
+    return {f for f in files if "shuffle_" in f}
+
+
+def _gone(spark, before: set[str]) -> bool:
+    """Whether no newer shuffle file is left, after a while at most."""
+    for _ in range(50):
+        if _shuffle_files(spark) <= before:
+            return True
+        time.sleep(0.2)
+    return False
+
+
+def test_stored_tables_leave_no_shuffle_files(spark):
+    before, own = _shuffle_files(spark), spark.conf.get(CLEANUP_KEY, None)
+    table = written(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "sevenths")
+    assert _gone(spark, before) and spark.conf.get(CLEANUP_KEY, None) == own
+    assert table.count() == 7
+
+
+def test_tables_stored_by_a_key_meet_without_a_shuffle(spark):
+    a, b = (written_by(spark.range(100).select("id", (F.col("id") * n).alias(f"x{n}")), "products", "id") for n in (2, 3))
+    both = a.hint("merge").join(b, "id", "left")
+    assert both.where("3 * x2 = 2 * x3").count() == 100 and not spark.catalog.listTables()
+    assert "SortMergeJoin" in (plan := both._jdf.queryExecution().executedPlan().toString()) and "Exchange" not in plan
