@@ -55,3 +55,10 @@ def test_tables_stored_by_a_key_meet_without_a_shuffle(spark):
     both = a.hint("merge").join(b, "id", "left")
     assert both.where("3 * x2 = 2 * x3").count() == 100 and not spark.catalog.listTables()
     assert "SortMergeJoin" in (plan := both._jdf.queryExecution().executedPlan().toString()) and "Exchange" not in plan
+
+
+def test_fitted_forests_leave_no_shuffle_files(spark, tmp_path):
+    rows = models.materialize(spark.range(200).selectExpr("id AS sid", "id % 3 AS label", "id % 3 AS x"), str(tmp_path / "rows"))
+    before = _shuffle_files(spark)
+    model = models.fit(models.forest(num_trees=2, max_depth=2), models.assemble(rows, ["x"]))
+    assert model.getNumTrees == 2 and _gone(spark, before)
