@@ -21,6 +21,29 @@ def test_thresholds_make_their_rows_once(spark):
     assert len(metrics.search_thresholds(rows)) == 12 and made.value == 50
 
 
+def test_a_report_makes_its_rows_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def prediction(i):
+        made.add(1)
+        return i % 3
+
+    rows = spark.range(60).select((F.col("id") % 4).cast("int").alias("label"), prediction("id").alias("prediction"))
+    report = {r.label: r for r in metrics.classification_report(rows).collect()}
+    assert made.value == 60 and report["accuracy"].support == 60
+    assert (report["2"].precision, report["2"].recall, report["2"].support) == (5 / 20, 5 / 15, 15)
+
+
+def test_a_report_keeps_missing_labels_and_predictions_apart(spark):
+    rows = spark.createDataFrame([(0, 0), (0, 0), (0, 1), (2, 0), (None, 1), (None, None), (1, None)], "label int, prediction int")
+    found = [(r.label, r.precision, r.recall, r.support) for r in metrics.classification_report(rows).collect()]
+    assert sorted(found[:-3], key=str) == [("0", 2 / 3, 2 / 3, 3), ("1", 0, 0, 1), ("2", 0, 0, 1), (None, 0, 0, 0), (None, 0, 0, 2)]
+    assert [r[0] for r in found[-3:]] == ["accuracy", "macro avg", "weighted avg"] and {r[3] for r in found[-3:]} == {7}
+    none = metrics.classification_report(rows.where("label > 5")).collect()
+    assert [(r.label, r.f1, r.support) for r in none] == [(n, None, None) for n in ("accuracy", "macro avg", "weighted avg")]
+
+
 def test_folds_need_no_join_of_the_features(spark, tmp_path):
     rows = recommend.with_folds(spark.range(60).selectExpr("id AS sid", "IF(id < 50, id % 2, -1)::int AS click_mode", "timestamp_ntz'2024-01-01' AS req_time"))
     prepared = recommend.prepare(rows.withColumn("x", F.col("sid") % 7), str(tmp_path))

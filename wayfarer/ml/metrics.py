@@ -47,8 +47,10 @@ def threshold_labels(scored: DataFrame, thresholds: list[float] | None = None,
 
 
 def per_class_counts(pred: DataFrame, truth: str = "label", predicted: str = "prediction") -> DataFrame:
-    """class, tp, fp, fn, support for every class seen in truth or predictions."""
-    pairs = pred.groupBy(truth, predicted).agg(F.count("*").alias("n"))
+    """class, tp, fp, fn, support for every class seen in truth or predictions.
+    The counts of pairs are stored first: whoever reads the classes several times
+    then reads these few rows again, not ``pred``."""
+    pairs = written(pred.groupBy(truth, predicted).agg(F.count("*").alias("n")), "class_pairs")
     as_truth = pairs.groupBy(F.col(truth).alias("class")).agg(
         F.sum(F.when(F.col(truth) == F.col(predicted), F.col("n")).otherwise(0)).alias("tp"),
         F.sum("n").alias("support"))
