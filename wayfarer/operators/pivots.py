mode_pair_ratios: make the pair rows in code that the JVM compiles

Symptom: mode_pair_ratios took 2420 CPU seconds per GB of input, three quarters of its time in the last stage, which turns each session's means into 55 pair rows.
Evidence: All 55 pairs were written out in one expression. Spark generated a method of 16,986 bytes for it, and the JVM only interprets methods over 8,000 bytes. That stage took 88 task seconds for 48 million rows.
Fix: The pairs are a constant list of places, and each pair row looks up its two means there, so the generated code is short. mode_pair_differences shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2004 -> 680 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 137 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 10652 -> 3091 s, shuffle 4.76 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.89 GB, longest task 680 -> 118 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2013 -> 631 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 135 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -75,16 +75,19 @@ def mode_pair_columns(op: str, modes=MODES) -> list[Column]:
 
 
 def _mode_pairs(plan_lists: DataFrame, op: str, modes=MODES) -> DataFrame:
+    """One row per session with plans and mode pair x < y.  The pairs are a
+    constant list that says where their means stand; written out pair by pair,
+    the generated code would be too long for the JVM to compile."""
     means = mode_means(plan_lists.where(F.size("plan_list") > 0), modes)
-    pairs = []
-    for x, y in combinations(modes, 2):
-        fields = [F.lit(x).alias("mode_x"), F.lit(y).alias("mode_y")]
-        for short, _ in MEASURES:
-            a, b = F.col(f"{short}_mean_mode_{x}"), F.col(f"{short}_mean_mode_{y}")
-            val = F.try_divide(a, b) if op == "ratio" else a - b
-            fields.append(val.alias(f"{short}_{op}"))
-        pairs.append(F.struct(*fields))
-    return means.select("sid", F.inline_outer(F.array(*pairs)))
+    by_measure = means.select("sid", *[F.array(*[F.col(f"{short}_mean_mode_{m}") for m in modes]).alias(short)
+                                       for short, _ in MEASURES])
+    pairs = F.array(*[F.struct(F.lit(x).alias("mode_x"), F.lit(y).alias("mode_y"), F.lit(i).alias("i"), F.lit(j).alias("j"))
+                      for (i, x), (j, y) in combinations(enumerate(modes), 2)])
+    values = []
+    for short, _ in MEASURES:
+        a, b = F.get(F.col(short), F.col("i")), F.get(F.col(short), F.col("j"))
+        values.append((F.try_divide(a, b) if op == "ratio" else a - b).alias(f"{short}_{op}"))
+    return by_measure.select("*", F.inline(pairs)).select("sid", "mode_x", "mode_y", *values)
 
 
 def mode_pair_ratios(plan_lists: DataFrame, modes=MODES) -> DataFrame:
