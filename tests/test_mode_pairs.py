@@ -20,6 +20,13 @@ def test_mode_pairs_run_as_compiled_code(spark, tmp_path):
         assert _longest_method(pairs(spark.read.parquet(path))) < LONGEST_COMPILED_METHOD
 
 
+def test_means_pick_the_plans_of_a_mode_once(spark):
+    rows = spark.createDataFrame([(1, [(10, 2, 5, 3), (20, None, 6, 3)])], PLAN_LISTS)
+    means = pivots.mode_means(rows, modes=[3])
+    assert tuple(means.first()) == (1, 15.0, 2.0, 5.5)
+    assert means._jdf.queryExecution().optimizedPlan().toString().count("transport_mode = 3") == 1
+
+
 def test_mode_pairs_of_odd_plan_lists(spark):
     plans = [(10, None, 5, 1), (5, 2, 0, 3), (20, 4, 0, 1), (7, 7, 7, None), (None, None, None, 11)]
     rows = spark.createDataFrame([(1, plans), (2, []), (3, None), (4, [(7, 7, 7, None)]), (None, plans), (5, plans), (5, plans)], PLAN_LISTS)

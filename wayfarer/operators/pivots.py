mode_pair_differences: pick the plans of each mode once

Symptom: mode_pair_differences took 1986 CPU seconds per GB of input, most of it in the stage that computes each session's means by mode and its pair rows.
Evidence: The plan list was filtered by mode six times for every mode, twice for each of distance, price and ETA, and means were also worked out for modes without plans. Computing the means alone took 26 to 27 CPU seconds for 878,000 sessions.
Fix: mode_means picks the plans of each mode once in a step of its own, takes all three means from them and skips modes without plans. mode_pair_ratios shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1648 -> 629 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 122 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 9443 -> 3088 s, shuffle 4.76 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.89 GB, longest task 608 -> 117 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 2042 -> 597 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 139 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -36,12 +36,16 @@ def od_mode_counts(sessions: DataFrame, ctx: DataFrame, modes=MODES) -> DataFram
     return out.select("sid", *cols)
 
 
-def _mode_means(plans: Column, field: str, modes) -> list[Column]:
+def _plans_by_mode(modes) -> list[Column]:
+    """The plans of each mode in ``plan_list``."""
+    return [F.filter("plan_list", lambda p: p["transport_mode"] == m) for m in modes]
+
+
+def _mode_means(offered: list[Column], field: str) -> list[Column]:
     """Mean of ``field`` over the plans of each mode; null if none."""
     out = []
-    for m in modes:
-        vals = F.filter(F.transform(F.filter(plans, lambda p: p["transport_mode"] == m),
-                                    lambda p: p[field].cast("double")), lambda x: x.isNotNull())
+    for plans in offered:
+        vals = F.filter(F.transform(plans, lambda p: p[field].cast("double")), lambda x: x.isNotNull())
         out.append(F.try_divide(F.aggregate(vals, F.lit(0.0), lambda a, x: a + x),
                                 F.size(vals).cast("double")))
     return out
@@ -51,14 +55,24 @@ def mode_means(plan_lists: DataFrame, modes=MODES) -> DataFrame:
     """sid plus ``{measure}_mean_mode_{m}``: mean of each measure over the
     session's plans of mode m (nulls ignored; null when the mode is absent).
     Computed once in its own projection so the pair columns built on top of
-    it reuse the means instead of re-deriving them per pair."""
-    return plan_lists.select("sid", *[c.alias(n) for n, c in mode_mean_columns(modes).items()])
+    it reuse the means instead of re-deriving them per pair.  Each mode's plans
+    are picked once for all measures, and a mode without plans is left at that."""
+    offered = plan_lists.select("sid", *[c.alias(f"plans_{m}") for m, c in zip(modes, _plans_by_mode(modes))])
+    means = mode_mean_columns(modes, [F.col(f"plans_{m}") for m in modes])
+    cols = []
+    for short, _ in MEASURES:
+        for m in modes:
+            name = f"{short}_mean_mode_{m}"
+            cols.append(F.when(F.size(f"plans_{m}") > 0, means[name]).alias(name))
+    return offered.select("sid", *cols)
 
 
-def mode_mean_columns(modes=MODES) -> dict[str, Column]:
-    """The columns of ``mode_means`` as expressions over ``plan_list``."""
+def mode_mean_columns(modes=MODES, offered: list[Column] | None = None) -> dict[str, Column]:
+    """The columns of ``mode_means`` as expressions over ``plan_list``, or over
+    ``offered``, the plans of each mode."""
+    offered = offered or _plans_by_mode(modes)
     return {f"{short}_mean_mode_{m}": c for short, field in MEASURES
-            for m, c in zip(modes, _mode_means(F.col("plan_list"), field, modes))}
+            for m, c in zip(modes, _mode_means(offered, field))}
 
 
 def mode_pair_columns(op: str, modes=MODES) -> list[Column]:
